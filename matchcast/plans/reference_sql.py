@@ -472,6 +472,76 @@ FROM agg"""
 PROJECT_SEASON_TABLE = SUMMARIZE_STANDINGS
 
 
+_WEEKDAYS = "Monday|Tuesday|Wednesday|Thursday|Friday|Saturday|Sunday"
+_MONTH_CASE = """CASE m
+    WHEN 'January' THEN 1 WHEN 'Jan' THEN 1 WHEN 'February' THEN 2 WHEN 'Feb' THEN 2
+    WHEN 'March' THEN 3 WHEN 'Mar' THEN 3 WHEN 'April' THEN 4 WHEN 'Apr' THEN 4
+    WHEN 'May' THEN 5 WHEN 'June' THEN 6 WHEN 'Jun' THEN 6 WHEN 'July' THEN 7 WHEN 'Jul' THEN 7
+    WHEN 'August' THEN 8 WHEN 'Aug' THEN 8 WHEN 'September' THEN 9 WHEN 'Sep' THEN 9
+    WHEN 'October' THEN 10 WHEN 'Oct' THEN 10 WHEN 'November' THEN 11 WHEN 'Nov' THEN 11
+    WHEN 'December' THEN 12 WHEN 'Dec' THEN 12 END"""
+_HEADER_RE = "^(?:" + _WEEKDAYS + "), ([A-Za-z]+)\\.? ([0-9]{1,2}),? ([0-9]{4})$"
+
+_SCHEDULE_CTES = """
+raw_lines AS (
+  SELECT doc_id, league, generate_subscripts(parts, 1) AS line_no, unnest(parts) AS raw
+  FROM (SELECT doc_id, league, string_split_regex(body, '\\r\\n|\\n') AS parts FROM schedule_docs)),
+lines AS (
+  SELECT doc_id, league, CAST(line_no AS INTEGER) AS line_no,
+         regexp_replace(raw, '^\\s+|\\s+$', '', 'g') AS line
+  FROM raw_lines),
+kept AS (
+  SELECT *, regexp_matches(line, '^(""" + _WEEKDAYS + """)') AND regexp_matches(line, '[0-9]{4}') AS is_header,
+         strpos(line, ' vs. ') > 0 AS is_fixture,
+         regexp_replace(regexp_replace(line, ' +', ' ', 'g'), '\\bSept\\b', 'Sep', 'g') AS norm
+  FROM lines WHERE length(line) > 0 AND NOT starts_with(line, '*')),
+parsed AS (
+  SELECT *, regexp_extract(norm, '""" + _HEADER_RE + """', 1) AS m,
+         regexp_extract(norm, '""" + _HEADER_RE + """', 2) AS d,
+         regexp_extract(norm, '""" + _HEADER_RE + """', 3) AS y
+  FROM kept WHERE is_header OR is_fixture),
+dated AS (
+  SELECT *, CASE WHEN is_header THEN {'d': CASE WHEN regexp_matches(norm, '""" + _HEADER_RE + """') AND (""" + _MONTH_CASE + """) IS NOT NULL
+         THEN TRY_CAST(printf('%04d-%02d-%02d', CAST(y AS INTEGER), """ + _MONTH_CASE + """, CAST(d AS INTEGER)) AS DATE) END} END AS hdr
+  FROM parsed),
+carried AS (
+  SELECT *, last_value(hdr IGNORE NULLS) OVER (PARTITION BY doc_id ORDER BY line_no ROWS UNBOUNDED PRECEDING) AS cur
+  FROM dated),
+extracted AS (
+  SELECT CAST(doc_id AS BIGINT) AS doc_id, line_no, league, cur.d AS match_date,
+         regexp_replace(substr(line, 1, strpos(line, ' vs. ') - 1), '^\\s+|\\s+$', '', 'g') AS home_team,
+         regexp_replace(regexp_replace(substr(line, strpos(line, ' vs. ') + 5), '\\([^)]*\\)', '', 'g'),
+                        '^\\s+|\\s+$', '', 'g') AS away_team
+  FROM carried WHERE NOT is_header AND cur IS NOT NULL),
+amap AS (SELECT alias, any_value(canonical) AS canonical FROM team_aliases GROUP BY alias),
+fixtures AS (
+  SELECT e.doc_id, e.line_no, e.league, e.match_date,
+         coalesce(h.canonical, e.home_team) AS home_team, coalesce(a.canonical, e.away_team) AS away_team
+  FROM extracted e LEFT JOIN amap h ON e.home_team = h.alias LEFT JOIN amap a ON e.away_team = a.alias)"""
+
+EXTRACT_SCHEDULE = _with(_SCHEDULE_CTES) + "SELECT * FROM extracted"
+
+SCHEDULE_TO_FIXTURES = _with(_SCHEDULE_CTES) + "SELECT * FROM fixtures"
+
+AUDIT_SCHEDULE = _with(_SCHEDULE_CTES) + """,
+counts AS (SELECT doc_id, league, count(*) AS n_fixtures,
+             count(DISTINCT {'d': match_date, 'h': home_team, 'a': away_team}) AS n_distinct,
+             count(*) FILTER (WHERE match_date IS NULL) AS n_undated
+           FROM fixtures GROUP BY doc_id, league),
+teams AS (SELECT doc_id, count(DISTINCT team) AS n_teams FROM (
+            SELECT doc_id, home_team AS team FROM fixtures UNION ALL SELECT doc_id, away_team FROM fixtures)
+          GROUP BY doc_id)
+SELECT doc_id, league, n_fixtures, n_distinct, n_fixtures - n_distinct AS n_repeated, n_undated, n_teams,
+       n_teams * (n_teams - 1) AS expected, n_fixtures = n_teams * (n_teams - 1) AS count_ok
+FROM counts JOIN teams USING (doc_id)"""
+
+SCHEDULE_ROSTER_CHECK = _with(_SCHEDULE_CTES) + """,
+roster AS (SELECT DISTINCT r.league, coalesce(a.canonical, r.team) AS team
+           FROM season_rosters r LEFT JOIN amap a ON r.team = a.alias WHERE r.season = 2026),
+named AS (SELECT league, home_team AS team FROM fixtures UNION SELECT league, away_team FROM fixtures)
+SELECT league, team FROM named
+WHERE NOT EXISTS (SELECT 1 FROM roster r WHERE r.league = named.league AND r.team = named.team)"""
+
 # Reference SQL by job name.
 REFERENCE_SQL = {
     "clean_match_base": CLEAN_MATCH_BASE,
@@ -517,4 +587,8 @@ REFERENCE_SQL = {
     "scenario_standings": SCENARIO_STANDINGS,
     "summarize_standings": SUMMARIZE_STANDINGS,
     "project_season_table": PROJECT_SEASON_TABLE,
+    "extract_schedule": EXTRACT_SCHEDULE,
+    "schedule_to_fixtures": SCHEDULE_TO_FIXTURES,
+    "audit_schedule": AUDIT_SCHEDULE,
+    "schedule_roster_check": SCHEDULE_ROSTER_CHECK,
 }
