@@ -169,16 +169,18 @@ def _blocked_trailing_means(
 ) -> DataFrame:
     """Means of lagged ``values`` over the current and n-1 preceding league positions.
 
-    Rows are cut into blocks of ``block_rows`` positions; each row near a block
-    end is also copied into the next block, so every frame is complete inside
-    one block and no window spans a whole league.
+    Rows are cut into blocks of ``block_rows`` positions; each row within the
+    frame length of a block end is also copied into the following block(s) it
+    can reach, so every frame is complete inside one block and no window
+    spans a whole league.
     """
     overlap = max(WINDOWS) - 1
     block = F.floor(F.col("__pos") / block_rows)
+    last_reached = F.floor((F.col("__pos") + overlap) / block_rows)
     own = rows.withColumn("__block", block).withColumn("__halo", F.lit(False))
     halo = (
-        rows.where(F.pmod(F.col("__pos"), F.lit(block_rows)) >= block_rows - overlap)
-        .withColumn("__block", block + 1)
+        rows.where(last_reached > block)
+        .withColumn("__block", F.explode(F.sequence(block + 1, last_reached)))
         .withColumn("__halo", F.lit(True))
     )
     w = Window.partitionBy("league", "__block").orderBy("__pos")

@@ -3,11 +3,11 @@
 Two ways to keep the table current as delivered rows arrive:
 
 * :func:`stream_match_base` reads delivered rows with Structured Streaming
-  and appends, per micro-batch, the first loaded row of every key not stored
-  yet.  No watermark is used: a row arriving months late still counts.  The
+  and appends, per micro-batch, the first loaded row of every key in the
+  batch.  No watermark is used: a row arriving months late still counts.  The
   stored rows keep ``loaded_at`` and ``record_id``, and readers reduce per key
-  to the smallest pair, so a replayed batch (written, but not yet committed
-  to the checkpoint) can never change the table.
+  to the smallest pair, so neither out-of-order arrivals nor a replayed batch
+  (written, but not yet committed to the checkpoint) can change the table.
 
 * :func:`upsert_match_base` merges batches so that the latest loaded row per
   key wins.  The table is stored per league; a merge rewrites only the
@@ -27,7 +27,8 @@ from pyspark.sql.types import StructType
 
 from matchcast.operators.clean import CLEAN_COLUMNS, MATCH_KEY, coded_rows, reduce_to_matches
 
-STORED_COLUMNS = ("record_id", "loaded_at", "league", "match_date", "home_team", "away_team",
+# Load time first: struct comparison then picks by (loaded_at, record_id).
+STORED_COLUMNS = ("loaded_at", "record_id", "league", "match_date", "home_team", "away_team",
                   "home_goals", "away_goals", "result", "odds_home", "odds_draw", "odds_away")
 
 
@@ -49,13 +50,15 @@ def read_match_base(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def append_first_loaded(batch: DataFrame, aliases: DataFrame, table_dir: str) -> None:
-    """Append a batch's first loaded row per key for keys not stored yet."""
-    spark = batch.sparkSession
+    """Append a batch's first loaded row per key.
+
+    Stored rows are never compared with the batch: files may arrive out of
+    load order, and readers keep the smallest (loaded_at, record_id) per key,
+    so appending is correct whatever the arrival order and costs no read of
+    the stored table.
+    """
     coded = coded_rows(batch, aliases)
     first = coded.groupBy(*MATCH_KEY).agg(F.min(F.struct(*STORED_COLUMNS)).alias("r")).select("r.*")
-    if _path_exists(spark, f"{table_dir}/rows"):
-        known = spark.read.parquet(f"{table_dir}/rows").select(*MATCH_KEY)
-        first = first.join(known, [first[k].eqNullSafe(known[k]) for k in MATCH_KEY], "left_anti")
     first.write.mode("append").partitionBy("league").parquet(f"{table_dir}/rows")
 
 
