@@ -542,6 +542,32 @@ named AS (SELECT league, home_team AS team FROM fixtures UNION SELECT league, aw
 SELECT league, team FROM named
 WHERE NOT EXISTS (SELECT 1 FROM roster r WHERE r.league = named.league AND r.team = named.team)"""
 
+_SCHEDULE_NO_ALIAS_MAP = _SCHEDULE_CTES.replace(
+    "amap AS (SELECT alias, any_value(canonical) AS canonical FROM team_aliases GROUP BY alias),\n", ""
+)
+
+LATEST_TEAM_STATE = _with(_CLEAN_CTES, _TEAM_ROWS_CTE, _SCHEDULE_NO_ALIAS_MAP) + """,
+ppg AS (SELECT league, match_id, is_home,
+          avg(CAST(points AS DOUBLE)) OVER (PARTITION BY league, team ORDER BY match_date, match_id
+                                            ROWS BETWEEN 5 PRECEDING AND 1 PRECEDING) AS p5
+        FROM team_rows),
+feat AS (SELECT c.* FROM clean c
+         JOIN ppg h ON h.league = c.league AND h.match_id = c.match_id AND h.is_home = 1
+         JOIN ppg a ON a.league = c.league AND a.match_id = c.match_id AND a.is_home = 0
+         WHERE h.p5 IS NOT NULL AND a.p5 IS NOT NULL),
+hist AS (SELECT league, home_team AS team, match_date, match_id, 1 AS was_home FROM feat
+         UNION ALL SELECT league, away_team, match_date, match_id, 0 FROM feat),
+fx AS (SELECT DISTINCT league, match_date, home_team, away_team FROM fixtures WHERE match_date IS NOT NULL),
+probes AS (SELECT league, match_date, home_team, away_team, 'home' AS side, home_team AS team FROM fx
+           UNION ALL SELECT league, match_date, home_team, away_team, 'away', away_team FROM fx),
+ranked_state AS (
+  SELECT p.*, h.match_id AS state_match_id, h.match_date AS state_date, CAST(h.was_home AS INTEGER) AS state_was_home,
+         row_number() OVER (PARTITION BY p.league, p.match_date, p.home_team, p.away_team, p.side
+                            ORDER BY h.match_date DESC NULLS LAST, h.match_id DESC NULLS LAST) AS rn
+  FROM probes p LEFT JOIN hist h ON h.league = p.league AND h.team = p.team AND h.match_date < p.match_date)
+SELECT league, match_date, home_team, away_team, side, team, state_match_id, state_date, state_was_home
+FROM ranked_state WHERE rn = 1"""
+
 # Reference SQL by job name.
 REFERENCE_SQL = {
     "clean_match_base": CLEAN_MATCH_BASE,
@@ -591,4 +617,5 @@ REFERENCE_SQL = {
     "schedule_to_fixtures": SCHEDULE_TO_FIXTURES,
     "audit_schedule": AUDIT_SCHEDULE,
     "schedule_roster_check": SCHEDULE_ROSTER_CHECK,
+    "latest_team_state": LATEST_TEAM_STATE,
 }
