@@ -55,15 +55,16 @@ def sample_outcomes(spark: SparkSession, tables_dir: str, n_sims: int = SC.N_SIM
 
 
 def scenario_standings(spark: SparkSession, tables_dir: str, n_sims: int = SC.N_SIMS) -> DataFrame:
-    return SC.scenario_standings(upcoming(spark, tables_dir), n_sims)
+    standings = SC.scenario_standings(upcoming(spark, tables_dir), n_sims)
+    return standings.select("sim_id", "league", "team", "points", "rank")
 
 
 def summarize_standings(spark: SparkSession, tables_dir: str, n_sims: int = SC.N_SIMS) -> DataFrame:
-    return SC.summarize_standings(scenario_standings(spark, tables_dir, n_sims))
+    return SC.summarize_standings(SC.scenario_standings(upcoming(spark, tables_dir), n_sims))
 
 
 def approx_scenario_summary(spark: SparkSession, tables_dir: str, n_sims: int = SC.N_SIMS) -> DataFrame:
-    return SC.summarize_standings(scenario_standings(spark, tables_dir, n_sims), exact=False)
+    return SC.summarize_standings(SC.scenario_standings(upcoming(spark, tables_dir), n_sims), exact=False)
 
 
 def project_season_table(

@@ -8,8 +8,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-OUTPUT_DIR_CONF = "matchcast.output.dir"
-BROADCAST_ROWS_CONF = "matchcast.broadcast.maxRows"
+OUTPUT_DIR_CONF = "spark.matchcast.output.dir"
+BROADCAST_ROWS_CONF = "spark.matchcast.broadcast.maxRows"
 DEFAULT_BROADCAST_ROWS = 2_000_000
 
 
@@ -35,7 +35,7 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
 
 def output_root(spark: SparkSession) -> str:
-    """Folder for job outputs: ``matchcast.output.dir`` or the checkpoint folder."""
+    """Folder for job outputs: ``spark.matchcast.output.dir`` or the checkpoint folder."""
     value = spark.conf.get(OUTPUT_DIR_CONF, None)
     if value:
         return value.rstrip("/")

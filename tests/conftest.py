@@ -40,7 +40,7 @@ def spark():
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.driver.memory", "8g")
         .config("spark.checkpoint.dir", f"{scratch}/checkpoints")
-        .config("matchcast.output.dir", f"{scratch}/outputs")
+        .config("spark.matchcast.output.dir", f"{scratch}/outputs")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
