@@ -49,9 +49,18 @@ def fresh_output_dir(spark: SparkSession, name: str) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder and return it."""
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Materialise ``df`` as Parquet in the shared checkpoint folder and read it back.
+
+    The plan runs once (an RDD checkpoint runs it a second time to write its
+    files unless the rows are also cached), and later readers of the
+    columnar copy get column pruning and filter pushdown.  A lost executor
+    re-reads the files instead of replaying the plan.
+    """
+    spark = df.sparkSession
+    run = time.strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex
+    path = f"{checkpoint_dir(spark)}/matchcast-lineage/{run}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def broadcast_limit(spark: SparkSession) -> int:
