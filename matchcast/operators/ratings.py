@@ -29,6 +29,7 @@ from pyspark.sql.types import (
     StructType,
 )
 
+from matchcast.functions import season_of
 from matchcast.session import cut_lineage
 
 # Rating constants: starting rating, update factor and home advantage in points.
@@ -187,3 +188,56 @@ def final_ratings(history: DataFrame) -> DataFrame:
     )
     rank = F.row_number().over(Window.partitionBy("league").orderBy(F.desc("rating"), "team"))
     return per_team.withColumn("rank", rank.cast("int"))
+
+
+def season_snapshots(history: DataFrame) -> DataFrame:
+    """Per (league, season, club): its rating before its first and after its last
+    match of the season, the change, matches played and rated, and its rank
+    within the league season by season-end rating.
+
+    The per-club aggregates combine map-side, and the rank window holds one
+    league season's clubs.
+    """
+    sides = history.select(
+        "league",
+        season_of("match_date").alias("season"),
+        F.inline(
+            F.array(
+                F.struct(
+                    F.col("home_team").alias("team"),
+                    F.col("match_date").alias("match_date"),
+                    F.col("match_id").alias("match_id"),
+                    F.col("elo_home").alias("pre"),
+                    F.col("post_home").alias("post"),
+                    F.col("rated").alias("rated"),
+                ),
+                F.struct(
+                    F.col("away_team").alias("team"),
+                    F.col("match_date").alias("match_date"),
+                    F.col("match_id").alias("match_id"),
+                    F.col("elo_away").alias("pre"),
+                    F.col("post_away").alias("post"),
+                    F.col("rated").alias("rated"),
+                ),
+            )
+        ),
+    )
+    order = F.struct("match_date", "match_id")
+    per_club = sides.groupBy("league", "season", "team").agg(
+        F.min_by("pre", order).alias("rating_start"),
+        F.max_by("post", order).alias("rating_end"),
+        F.count(F.lit(1)).cast("long").alias("matches"),
+        F.count(F.when(F.col("rated"), 1)).cast("long").alias("n_rated"),
+    )
+    rank = F.row_number().over(Window.partitionBy("league", "season").orderBy(F.desc("rating_end"), "team"))
+    return per_club.select(
+        "league",
+        "season",
+        "team",
+        "rating_start",
+        "rating_end",
+        (F.col("rating_end") - F.col("rating_start")).alias("rating_change"),
+        "matches",
+        "n_rated",
+        rank.cast("int").alias("rank"),
+    )

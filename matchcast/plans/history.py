@@ -182,6 +182,11 @@ def final_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def elo_season_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each club's Elo rating at the start and end of every season it played, ranked per league season."""
+    return R.season_snapshots(R.elo_history(clean_matches(spark, tables_dir)))
+
+
 def implied_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
     return FE.implied_probabilities(clean_matches(spark, tables_dir)).select(
         "match_id", "odds_p_home", "odds_p_draw", "odds_p_away"
