@@ -251,3 +251,24 @@ def test_calibrated_rows_sum_to_one_and_maps_are_monotone(spark):
 
 def test_clean_columns_order():
     assert CLEAN_COLUMNS[0] == "match_id" and CLEAN_COLUMNS[-1] == "odds_away"
+
+
+def test_header_carry_crosses_line_blocks(spark, monkeypatch):
+    # Made-up page lines: header lines carry a date struct, others none; blocks of two lines.
+    monkeypatch.setattr(SD, "CARRY_BLOCK_LINES", 2)
+    d = dt.date
+    rows = [
+        (1, 1, None), (1, 2, d(2025, 8, 1)), (1, 3, None), (1, 4, None), (1, 5, None),
+        (1, 6, d(2025, 8, 9)), (1, 7, None), (1, 9, None), (1, 10, d(2025, 9, 1)), (1, 11, None),
+        (2, 3, None), (2, 8, d(2025, 8, 2)), (2, 20, None),
+    ]
+    df = spark.createDataFrame(rows, "doc_id INT, line_no INT, d DATE").select(
+        "doc_id", "line_no", F.when(F.col("d").isNotNull(), F.struct("d")).alias("header")
+    )
+    got = {(r["doc_id"], r["line_no"]): (r["__hdr"]["d"] if r["__hdr"] else None) for r in SD.carry_headers(df).collect()}
+    want, last = {}, {}
+    for doc, line, day in sorted(rows):
+        if day is not None:
+            last[doc] = day
+        want[(doc, line)] = last.get(doc)
+    assert got == want
