@@ -8,7 +8,7 @@ club graph rather than once per league.  A pooled league of many small groups
 (one league may hold a large share of all rows) thus spreads over many tasks.
 
 Components are found with Spark by min-label propagation over the distinct
-club pairs; the fold itself runs in ``applyInPandas`` with NumPy arrays.
+club pairs; the fold itself streams over sorted partitions in ``mapInPandas``.
 """
 
 from __future__ import annotations
@@ -93,8 +93,9 @@ def team_components(matches: DataFrame, max_rounds: int = 64) -> DataFrame:
     raise RuntimeError("club components did not converge")
 
 
-def _elo_group(pdf: pd.DataFrame) -> pd.DataFrame:
-    pdf = pdf.sort_values(["match_date", "match_id"], kind="mergesort")
+def _elo_fold(pdf: pd.DataFrame, ratings: dict) -> pd.DataFrame:
+    """Fold the matches of ``pdf``, in row order, into ``ratings`` keyed by (league, club)."""
+    league = pdf["league"].to_numpy()
     home = pdf["home_team"].to_numpy()
     away = pdf["away_team"].to_numpy()
     hg = pdf["home_goals"].to_numpy(dtype="float64", na_value=np.nan)
@@ -105,10 +106,10 @@ def _elo_group(pdf: pd.DataFrame) -> pd.DataFrame:
     post_h = np.empty(n)
     post_a = np.empty(n)
     rated = np.zeros(n, dtype=bool)
-    ratings: dict[str, float] = {}
     for i in range(n):
-        rh = ratings.get(home[i], START_RATING)
-        ra = ratings.get(away[i], START_RATING)
+        kh, ka = (league[i], home[i]), (league[i], away[i])
+        rh = ratings.get(kh, START_RATING)
+        ra = ratings.get(ka, START_RATING)
         pre_h[i], pre_a[i] = rh, ra
         if not (math.isnan(hg[i]) or math.isnan(ag[i])):
             expected = 1.0 / (1.0 + 10.0 ** (-(rh + HOME_ADVANTAGE - ra) / 400.0))
@@ -117,13 +118,13 @@ def _elo_group(pdf: pd.DataFrame) -> pd.DataFrame:
             mult = math.log1p(margin) if margin > 0 else 1.0
             delta = K_FACTOR * mult * (score - expected)
             rh, ra = rh + delta, ra - delta
-            ratings[home[i]] = rh
-            ratings[away[i]] = ra
+            ratings[kh] = rh
+            ratings[ka] = ra
             rated[i] = True
         post_h[i], post_a[i] = rh, ra
     return pd.DataFrame(
         {
-            "league": pdf["league"].to_numpy(),
+            "league": league,
             "match_id": pdf["match_id"].to_numpy(),
             "match_date": pdf["match_date"].to_numpy(),
             "home_team": home,
@@ -137,11 +138,24 @@ def _elo_group(pdf: pd.DataFrame) -> pd.DataFrame:
     )
 
 
+def _elo_stream(batches):
+    """Fold a partition's ordered batches; only club ratings live between batches."""
+    ratings: dict = {}
+    for pdf in batches:
+        if len(pdf):
+            yield _elo_fold(pdf, ratings)
+
+
 def elo_history(clean: DataFrame) -> DataFrame:
     """Per clean match: both ratings before it, both after it, and whether it updated them.
 
     Matches are processed in ``(match_date, match_id)`` order; every club starts
     at 1500 and never regresses; a match with a missing goal does not update.
+
+    Matches are hash-partitioned by (league, component) and sorted within
+    partitions by the JVM, which spills; the fold then streams over the
+    ordered Arrow batches, so a task holds one batch and the ratings of its
+    clubs, never a whole league's history.
     """
     matches = clean.select(
         "league", "match_id", "match_date", "home_team", "away_team", "home_goals", "away_goals"
@@ -150,7 +164,10 @@ def elo_history(clean: DataFrame) -> DataFrame:
     keyed = matches.join(
         comps.select("league", F.col("team").alias("home_team"), "component"), ["league", "home_team"]
     )
-    return keyed.groupBy("league", "component").applyInPandas(_elo_group, schema=ELO_SCHEMA)
+    ordered = keyed.repartition("league", "component").sortWithinPartitions(
+        "league", "component", "match_date", "match_id"
+    )
+    return ordered.select(*matches.columns).mapInPandas(_elo_stream, schema=ELO_SCHEMA)
 
 
 def elo_ratings(clean: DataFrame) -> DataFrame:
