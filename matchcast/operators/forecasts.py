@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchcast.functions import argmax_class, round_half_even
+from matchcast.operators.features import implied_probabilities
 
 FIXTURE_KEY = ["league", "match_date", "home_team", "away_team"]
 PROBS = ["p_home", "p_draw", "p_away"]
@@ -170,3 +171,57 @@ def expected_points(upcoming: DataFrame) -> DataFrame:
 def top_expected_teams(expected: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` clubs with the most expected points per league."""
     return expected.where(F.col("rank_exp") <= k)
+
+
+def market_gaps(forecasts: DataFrame, clean: DataFrame) -> DataFrame:
+    """Per played fixture with a usable forecast and all three prices: the
+    forecast's gap to the margin-free odds-implied probabilities, the outcome
+    with the largest expected return per unit staked (``p * price - 1``),
+    that return, whether it is positive, and what a unit bet on it returned.
+
+    ``value_rank`` orders a league season's fixtures by that expected return,
+    largest first; the window holds one league season.
+    """
+    priced = implied_probabilities(
+        clean.select(*FIXTURE_KEY, "season", "result", "odds_home", "odds_draw", "odds_away")
+    ).where(F.col("odds_p_home").isNotNull() & F.col("odds_p_draw").isNotNull() & F.col("odds_p_away").isNotNull())
+    joined = usable_forecasts(forecasts).join(priced, FIXTURE_KEY)
+    edges = {k: F.col(f"p_{name}") * F.col(f"odds_{name}") - 1.0 for k, name in (("H", "home"), ("D", "draw"), ("A", "away"))}
+    best = F.greatest(*edges.values())
+    # Ties go to H, then D, then A.
+    pick = F.when(edges["H"] == best, F.lit("H")).when(edges["D"] == best, F.lit("D")).otherwise(F.lit("A"))
+    with_pick = joined.select(
+        "*",
+        *[(F.col(f"p_{n}") - F.col(f"odds_p_{n}")).alias(f"gap_{n}") for n in ("home", "draw", "away")],
+        pick.alias("pick"),
+        best.alias("expected_return"),
+    )
+    price = F.when(F.col("pick") == "H", F.col("odds_home")).when(F.col("pick") == "D", F.col("odds_draw")).otherwise(
+        F.col("odds_away")
+    )
+    realised = F.when(F.col("result") == F.col("pick"), price - 1.0).otherwise(F.lit(-1.0))
+    rank = F.row_number().over(
+        Window.partitionBy("league", "season").orderBy(F.desc("expected_return"), "match_date", "home_team", "away_team")
+    )
+    return with_pick.select(
+        "league",
+        "season",
+        "match_date",
+        "home_team",
+        "away_team",
+        "forecast_id",
+        "p_home",
+        "p_draw",
+        "p_away",
+        "odds_p_home",
+        "odds_p_draw",
+        "odds_p_away",
+        "gap_home",
+        "gap_draw",
+        "gap_away",
+        "pick",
+        "expected_return",
+        (F.col("expected_return") > 0).alias("value_bet"),
+        F.when(F.col("result").isNotNull(), realised).alias("bet_return"),
+        rank.cast("int").alias("value_rank"),
+    )

@@ -50,6 +50,11 @@ def forecast_calibration_bins(spark: SparkSession, tables_dir: str) -> DataFrame
     return FC.calibration_bins(matched(spark, tables_dir))
 
 
+def market_vs_model_gap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Issued forecasts against bookmaker prices on played fixtures, ranked by expected return."""
+    return FC.market_gaps(_forecasts(spark, tables_dir), clean_matches(spark, tables_dir))
+
+
 def sample_outcomes(spark: SparkSession, tables_dir: str, n_sims: int = SC.N_SIMS) -> DataFrame:
     return SC.sample_outcomes(upcoming(spark, tables_dir), n_sims).select("sim_id", "forecast_id", "outcome")
 

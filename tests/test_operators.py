@@ -272,3 +272,49 @@ def test_header_carry_crosses_line_blocks(spark, monkeypatch):
             last[doc] = day
         want[(doc, line)] = last.get(doc)
     assert got == want
+
+
+def test_market_gaps_against_hand_computed_prices(spark):
+    d = dt.date
+    # Made-up forecasts and prices for four fixtures of one league season.
+    forecasts = spark.createDataFrame(
+        [
+            (1, "L", d(2024, 9, 1), "A", "B", 0.5, 0.3, 0.2, dt.datetime(2024, 8, 30)),
+            (2, "L", d(2024, 9, 2), "C", "D", 0.4, 0.4, 0.2, dt.datetime(2024, 8, 30)),
+            (3, "L", d(2024, 9, 2), "C", "D", 0.2, 0.3, 0.5, dt.datetime(2024, 8, 31)),  # later: kept
+            (4, "L", d(2024, 9, 3), "E", "F", 0.4, 0.3, 0.3, dt.datetime(2024, 8, 30)),  # a price missing
+            (5, "L", d(2024, 9, 4), "G", "H", 0.0, 0.0, 0.0, dt.datetime(2024, 8, 30)),  # unusable forecast
+        ],
+        "forecast_id BIGINT, league STRING, match_date DATE, home_team STRING, away_team STRING, "
+        "p_home DOUBLE, p_draw DOUBLE, p_away DOUBLE, issued_at TIMESTAMP",
+    )
+    clean = spark.createDataFrame(
+        [
+            ("L", 2025, d(2024, 9, 1), "A", "B", "H", 2.2, 3.4, 4.0),
+            ("L", 2025, d(2024, 9, 2), "C", "D", "A", 2.0, 3.5, 3.0),
+            ("L", 2025, d(2024, 9, 3), "E", "F", "D", 2.0, None, 3.0),
+            ("L", 2025, d(2024, 9, 4), "G", "H", "H", 2.0, 3.0, 3.0),
+        ],
+        "league STRING, season INT, match_date DATE, home_team STRING, away_team STRING, result STRING, "
+        "odds_home DOUBLE, odds_draw DOUBLE, odds_away DOUBLE",
+    )
+    got = {r["forecast_id"]: r for r in FC.market_gaps(forecasts, clean).collect()}
+    assert set(got) == {1, 3}
+
+    def expect(p, odds, result):
+        inv = [1 / o for o in odds]
+        implied = [i / sum(inv) for i in inv]
+        edges = [pk * o - 1 for pk, o in zip(p, odds)]
+        k = max(range(3), key=lambda i: (edges[i], -i))
+        pick = "HDA"[k]
+        return [pk - q for pk, q in zip(p, implied)], pick, edges[k], (odds[k] - 1 if result == pick else -1.0)
+
+    cases = {1: ((0.5, 0.3, 0.2), (2.2, 3.4, 4.0), "H"), 3: ((0.2, 0.3, 0.5), (2.0, 3.5, 3.0), "A")}
+    for fid, (p, odds, result) in cases.items():
+        gaps, pick, edge, ret = expect(p, odds, result)
+        r = got[fid]
+        assert [round(r[c], 12) for c in ("gap_home", "gap_draw", "gap_away")] == [round(g, 12) for g in gaps]
+        assert (r["pick"], round(r["expected_return"], 12), r["value_bet"]) == (pick, round(edge, 12), edge > 0)
+        assert round(r["bet_return"], 12) == round(ret, 12)
+    assert got[3]["pick"] == "A" and round(got[3]["expected_return"], 12) == 0.5
+    assert (got[1]["value_rank"], got[3]["value_rank"]) == (2, 1)
