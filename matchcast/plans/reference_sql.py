@@ -569,7 +569,53 @@ SELECT league, match_date, home_team, away_team, side, team, state_match_id, sta
 FROM ranked_state WHERE rn = 1"""
 
 # Reference SQL by job name.
+# Fixtures per club in the 14 days ending on each fixture, days since its previous one.
+FIXTURE_CONGESTION = _with(_SCHEDULE_CTES) + """,
+scheduled AS (
+  SELECT DISTINCT league, match_date, home_team, away_team FROM fixtures
+  WHERE match_date IS NOT NULL AND home_team IS NOT NULL AND away_team IS NOT NULL),
+sides AS (
+  SELECT league, match_date, home_team AS team, away_team AS opponent, 'H' AS venue FROM scheduled
+  UNION ALL
+  SELECT league, match_date, away_team AS team, home_team AS opponent, 'A' AS venue FROM scheduled),
+counted AS (
+  SELECT *,
+    CAST(count(*) OVER (PARTITION BY league, team ORDER BY match_date
+                        RANGE BETWEEN INTERVAL 13 DAYS PRECEDING AND CURRENT ROW) AS INTEGER) AS n,
+    CAST(match_date - lag(match_date) OVER (PARTITION BY league, team ORDER BY match_date, opponent, venue)
+         AS INTEGER) AS rest_days
+  FROM sides)
+SELECT league, team, match_date, opponent, venue, n AS fixtures_in_window, rest_days, n >= 3 AS congested
+FROM counted"""
+
+# Issued forecasts against margin-free prices on played fixtures, ranked by expected return.
+MARKET_VS_MODEL_GAP = _with(_CLEAN_CTES, _ODDS_CTE, _FORECAST_CTES) + """,
+priced AS (
+  SELECT league, match_date, home_team, away_team, season, result, odds_home, odds_draw, odds_away,
+         odds_p_home, odds_p_draw, odds_p_away
+  FROM implied WHERE odds_p_home IS NOT NULL AND odds_p_draw IS NOT NULL AND odds_p_away IS NOT NULL),
+edges AS (
+  SELECT u.forecast_id, u.p_home, u.p_draw, u.p_away, p.*,
+         u.p_home * p.odds_home - 1.0 AS eh, u.p_draw * p.odds_draw - 1.0 AS ed, u.p_away * p.odds_away - 1.0 AS ea
+  FROM usable u JOIN priced p USING (league, match_date, home_team, away_team)),
+picked AS (
+  SELECT *, greatest(eh, ed, ea) AS best,
+         CASE WHEN eh = greatest(eh, ed, ea) THEN 'H' WHEN ed = greatest(eh, ed, ea) THEN 'D' ELSE 'A' END AS pick
+  FROM edges)
+SELECT league, season, match_date, home_team, away_team, forecast_id, p_home, p_draw, p_away,
+       odds_p_home, odds_p_draw, odds_p_away,
+       p_home - odds_p_home AS gap_home, p_draw - odds_p_draw AS gap_draw, p_away - odds_p_away AS gap_away,
+       pick, best AS expected_return, best > 0 AS value_bet,
+       CASE WHEN result IS NULL THEN NULL
+            WHEN result = pick THEN (CASE pick WHEN 'H' THEN odds_home WHEN 'D' THEN odds_draw ELSE odds_away END) - 1.0
+            ELSE -1.0 END AS bet_return,
+       CAST(row_number() OVER (PARTITION BY league, season
+                               ORDER BY best DESC, match_date, home_team, away_team) AS INTEGER) AS value_rank
+FROM picked"""
+
 REFERENCE_SQL = {
+    "fixture_congestion": FIXTURE_CONGESTION,
+    "market_vs_model_gap": MARKET_VS_MODEL_GAP,
     "clean_match_base": CLEAN_MATCH_BASE,
     "canonicalize_teams": CANONICALIZE_TEAMS,
     "dedupe_rows": DEDUPE_ROWS,
