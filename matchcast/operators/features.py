@@ -301,15 +301,15 @@ ID_COLUMNS = [
 
 
 def build_match_features(
-    clean: DataFrame, elo: DataFrame, reference_compat: bool = False
+    clean: DataFrame, elo: DataFrame, legacy_compat: bool = False
 ) -> DataFrame:
     """One row per clean match with both sides' form, rest, ratings and odds.
 
     ``elo`` is ``(league, match_id, elo_home, elo_away)``.  With
-    ``reference_compat`` the form columns use the leaking computation.
+    ``legacy_compat`` the form columns use the leaking computation.
     """
     rows = add_rest_days(to_team_rows(clean))
-    if reference_compat:
+    if legacy_compat:
         rows = add_rolling_venue_form_compat(add_rolling_form_compat(rows))
     else:
         rows = add_rolling_venue_form(add_rolling_form(rows))

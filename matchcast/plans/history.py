@@ -209,15 +209,15 @@ def add_differentials(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def match_features(spark: SparkSession, tables_dir: str, reference_compat: bool = False) -> DataFrame:
+def match_features(spark: SparkSession, tables_dir: str, legacy_compat: bool = False) -> DataFrame:
     """Every clean match with both sides' features, before the history filter."""
     clean = clean_matches(spark, tables_dir)
-    return FE.build_match_features(clean, R.elo_ratings(clean), reference_compat)
+    return FE.build_match_features(clean, R.elo_ratings(clean), legacy_compat)
 
 
-def feature_table(spark: SparkSession, tables_dir: str, reference_compat: bool = False) -> DataFrame:
+def feature_table(spark: SparkSession, tables_dir: str, legacy_compat: bool = False) -> DataFrame:
     """The model's feature table: matches where both sides have recent form."""
-    return FE.require_history(match_features(spark, tables_dir, reference_compat))
+    return FE.require_history(match_features(spark, tables_dir, legacy_compat))
 
 
 def require_history(spark: SparkSession, tables_dir: str) -> DataFrame:
