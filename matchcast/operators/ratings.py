@@ -7,8 +7,7 @@ of matches, so the fold runs once per connected component of a league's
 club graph rather than once per league.  A pooled league of many small groups
 (one league may hold a large share of all rows) thus spreads over many tasks.
 
-Components are found with Spark by min-label propagation over the distinct
-club pairs; the fold itself streams over sorted partitions in ``mapInPandas``.
+Components are found with Spark by star contraction over the distinct club pairs; the fold itself streams over sorted partitions in ``mapInPandas``.
 """
 
 from __future__ import annotations
@@ -30,7 +29,7 @@ from pyspark.sql.types import (
 )
 
 from matchcast.functions import season_of
-from matchcast.session import cut_lineage
+from matchcast.operators.components import connected_components
 
 # Rating constants: starting rating, update factor and home advantage in points.
 START_RATING = 1500.0
@@ -53,44 +52,11 @@ ELO_SCHEMA = StructType(
 )
 
 
-def team_components(matches: DataFrame, max_rounds: int = 64) -> DataFrame:
-    """``(league, team, component)``: connected components of each league's club graph.
-
-    Each round replaces a club's label by the smallest label among itself and
-    its opponents; rounds stop when no label changes.  Only the small table of
-    distinct club pairs is iterated, and its lineage is cut every round.
-    """
-    edges = (
-        matches.select("league", F.col("home_team").alias("a"), F.col("away_team").alias("b"))
-        .unionByName(
-            matches.select("league", F.col("away_team").alias("a"), F.col("home_team").alias("b"))
-        )
-        .distinct()
-    )
-    edges = cut_lineage(edges)
-    labels = cut_lineage(
-        edges.select("league", F.col("a").alias("team")).distinct().withColumn("component", F.col("team"))
-    )
-    for _ in range(max_rounds):
-        offered = (
-            edges.join(labels.withColumnRenamed("team", "b"), ["league", "b"])
-            .select("league", F.col("a").alias("team"), F.col("component").alias("offer"))
-        )
-        updated = (
-            labels.join(offered.groupBy("league", "team").agg(F.min("offer").alias("offer")), ["league", "team"], "left")
-            .select(
-                "league",
-                "team",
-                F.least(F.col("component"), F.coalesce(F.col("offer"), F.col("component"))).alias("component"),
-                (F.col("offer") < F.col("component")).alias("__changed"),
-            )
-        )
-        updated = cut_lineage(updated)
-        changed = updated.where(F.col("__changed")).limit(1).count()
-        labels = updated.drop("__changed")
-        if changed == 0:
-            return labels
-    raise RuntimeError("club components did not converge")
+def team_components(matches: DataFrame) -> DataFrame:
+    """``(league, team, component)``: connected components of each league's club graph."""
+    club = lambda side: F.struct("league", F.col(side).alias("team"))
+    pairs = matches.select(club("home_team").alias("src"), club("away_team").alias("dst")).distinct()
+    return connected_components(pairs).select("node.league", "node.team", F.col("component.team").alias("component"))
 
 
 def _elo_fold(pdf: pd.DataFrame, ratings: dict) -> pd.DataFrame:
