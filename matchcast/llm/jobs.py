@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchcast.llm import language_id, license_scan, packing, piece_sampling, quality_rules, sequence_files, sharding
+from matchcast.llm import language_id, license_scan, ngram_join, packing, piece_sampling, quality_rules, sequence_files, sharding
 from matchcast.session import fresh_output_dir
 from matchcast.sources.tables import read_table
 
@@ -71,3 +71,8 @@ def licensed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sampled_segmentations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One random, reproducible segmentation of every document into subword pieces."""
     return piece_sampling.sampled_pieces(read_table(spark, tables_dir, "documents"), tokenizer_file("piece_bpe_32k.model"))
+
+
+def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's group of near copies, exactly as far as links reach."""
+    return ngram_join.near_copies(read_table(spark, tables_dir, "documents"))
