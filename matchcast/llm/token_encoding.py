@@ -2,7 +2,7 @@
 
 Byte-pair tokenizers split a text into words before merging, and none of the
 merges crosses a blank that follows a visible character.  The text is cut at
-those blanks, the tokenizers library encodes each distinct piece once per
+such places, the tokenizers library encodes each distinct piece once per
 worker, and the ids are joined again.  The result equals encoding whole texts.
 """
 
@@ -20,45 +20,53 @@ END_ID = 1
 ID_BYTES = 4
 
 _VISIBLE = "!-~À-ÿ"
+_ALNUM = "A-Za-z0-9À-ÖØ-öø-ÿ"
 _IRREGULAR = re.compile(f"[^{_VISIBLE}][^{_VISIBLE}]")
+_LOOSE_STOP = re.compile(f"[.,](?<![{_ALNUM}][.,])")
 _CUT = re.compile(f"(?<=[{_VISIBLE}])(?=[ \n])")
 _LONG_PIECE = 64
 
 
 def pieces(text: str) -> list[str]:
-    """``text`` cut before blanks that follow a visible character; joined, they give it back."""
+    """``text`` cut where tokens never cross; joined, the pieces give it back.
+
+    Cuts stand before blanks that follow a visible character.  If all full stops
+    and commas follow a letter or digit, there are cuts before those, too.
+    """
     if "\0" in text or _IRREGULAR.search(text):
         return _CUT.split(text)
-    return text.replace(" ", "\0 ").replace("\n", "\0\n\0").split("\0")
+    marked = text.replace(" ", "\0 ").replace("\n", "\0\n\0")
+    if not _LOOSE_STOP.search(text):
+        marked = marked.replace(".", "\0.").replace(",", "\0,")
+    return marked.split("\0")
+
 
+class TextEncoder(dict):
+    """Encodes texts with one tokenizer file; ids come as little-endian unsigned 32-bit bytes.
 
-class TextEncoder:
-    """Encodes texts with one tokenizer file; ids come as little-endian unsigned 32-bit bytes."""
+    The dictionary itself holds the ids of the first ``most_remembered`` pieces met.
+    """
 
-    def __init__(self, tokenizer_path: str, most_remembered: int = 1_000_000):
+    def __init__(self, tokenizer_path: str, most_remembered: int = 1_500_000):
         from tokenizers import Tokenizer
 
+        super().__init__()
         self.tokenizer = Tokenizer.from_file(tokenizer_path)
         self.tokenizer.encode_special_tokens = True
         self.most_remembered = most_remembered
-        self._ids: dict[str, bytes] = {}
+        normalizer = self.tokenizer.normalizer
+        self.ignores_case = normalizer is not None and normalizer.normalize_str("AZ") == "az"
 
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        return [array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    def __missing__(self, piece: str) -> bytes:
+        ids = array("I", self.tokenizer.encode(piece, add_special_tokens=False).ids).tobytes()
+        if len(piece) <= _LONG_PIECE and len(self) < self.most_remembered:
+            self[piece] = ids
+        return ids
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        cut = [pieces(text) for text in texts]
-        new = list(set().union(*cut) - self._ids.keys())
-        ids = self._ids
-        if len(ids) + len(new) > self.most_remembered:
-            ids = self._ids = {}
-            new = list(set().union(*cut))
-        ids.update(zip(new, self._encode(new)))
-        out = [b"".join(map(ids.__getitem__, x)) for x in cut]
-        for piece in new:
-            if len(piece) > _LONG_PIECE:
-                del ids[piece]
-        return out
+        if self.ignores_case:
+            texts = [t.encode().lower().decode() for t in texts]  # A-Z only, so that more pieces are equal
+        return [b"".join(map(self.__getitem__, pieces(t))) for t in texts]
 
 
 _encoders: dict[str, TextEncoder] = {}
