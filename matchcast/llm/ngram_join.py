@@ -44,6 +44,8 @@ BAND_RATIO = 1.5
 #: Cost of a false meeting of two sets in a bucket, in index rows.
 MEETING_COST = 20.0
 STAR_ROWS = 500
+#: Bits of the filter that keeps texts without a candidate from being shuffled.
+FILTER_BITS = 1 << 25
 
 
 class Layout(NamedTuple):
@@ -188,6 +190,23 @@ def _stars(index: DataFrame) -> DataFrame:
     return members.join(pivots, "key").where("pivot != set_id").select("pivot", "set_id").distinct()
 
 
+def _texts_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The texts that ``wanted`` may ask for, and few others.
+
+    Wanted ids set bits in a table of fixed size, which is small enough to send
+    to every executor whatever the size of ``docs``.
+    """
+    bit = lambda: F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS))
+    bits = (
+        wanted.select(bit().alias("bit"))
+        .groupBy(F.expr("bit div 64").alias("word"))
+        .agg(F.bit_or(F.expr("shiftleft(1L, cast(bit % 64 as int))")).alias("bits"))
+    )
+    marked = _texts(docs).withColumn("bit", bit()).withColumn("word", F.expr("bit div 64"))
+    found = marked.join(F.broadcast(bits), "word").where("shiftrightunsigned(bits, cast(bit % 64 as int)) & 1 = 1")
+    return found.select("doc_id", "text")
+
+
 _COMPARED = (
     "pivot long, set_id long, linked boolean, size long, apart long, at array<int>, shingles array<long>"
 )
@@ -210,7 +229,7 @@ def _compare(stars: DataFrame, docs: DataFrame, firsts: DataFrame, keep_differen
     wanted = cut_lineage(wanted.join(firsts, "set_id").select("pivot", "group", "set_id", "doc_id"))
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sorted_stars = (
-        wanted.join(_texts(docs), "doc_id")
+        wanted.join(_texts_of(docs, wanted), "doc_id")
         .select("pivot", "group", F.expr("set_id != pivot").alias("member"), "set_id", "text")
         .repartition(partitions, "pivot", "group")
         .sortWithinPartitions("pivot", "group", "member")
