@@ -22,6 +22,7 @@ from matchcast.llm.word_hashing import batches_by_size, mix
 UNKNOWN = "und"
 #: About so many documents of each language are learned from, chosen by a hash of the id.
 TRAINING_DOCUMENTS = 5_000
+MOST_LANGUAGES = 1_000
 #: A language contains a triple used at least so often relative to the language that uses it most.
 RELATIVE_USE = 0.2
 FEWEST_USES = 3
@@ -78,7 +79,8 @@ def fit_languages(docs: DataFrame, training_documents: int = TRAINING_DOCUMENTS)
     known = docs.select(
         F.col("doc_id").cast("string").alias("doc_id"), F.col("text").cast("string").alias("text"), F.col("lang").cast("string").alias("lang")
     ).where("lang is not null and text is not null")
-    sizes = known.groupBy("lang").agg(F.count("*").alias("n"))
+    # A row for each language, MOST_LANGUAGES at most, so no task gets all texts of one language.
+    sizes = F.broadcast(known.groupBy("lang").agg(F.count("*").alias("n")).orderBy(F.desc("n"), "lang").limit(MOST_LANGUAGES))
     draw = F.pmod(F.xxhash64(F.coalesce("doc_id", F.lit("")), F.length("text")), F.lit(1 << 30)) / (1 << 30)
     sample = known.join(sizes, "lang").where(draw < training_documents / F.col("n")).select("lang", "text")
 

@@ -29,13 +29,18 @@ LONGEST_WORD = 32
 RANK_POWER = -1.0
 LENGTH_SCALE = 100.0
 BYTES_WEIGHT = 1e-9
+MAYBE_SIZE = 1 << 19
 _STEP = 0x9E3779B97F4A7C15
 
 
 class Pieces(NamedTuple):
-    """Pieces by the hash of their characters, byte pieces, and what each id decodes to."""
+    """Pieces by the hash of their characters, byte pieces, and what each id decodes to.
+
+    ``maybe`` is a small table by the last bits of a hash; it rules most strings out.
+    """
 
     hashes: np.ndarray
+    maybe: np.ndarray
     ids: np.ndarray
     weights: np.ndarray
     byte_ids: np.ndarray
@@ -74,7 +79,9 @@ def load_pieces(model_path: str) -> Pieces:
             ids.append(i)
             weights.append((1.0 + min(-model.get_score(i), i)) ** RANK_POWER * LENGTH_SCALE ** len(piece))
     order = np.argsort(np.array(hashes))
-    return Pieces(np.array(hashes)[order], np.array(ids)[order], np.array(weights)[order], byte_ids, texts)
+    maybe = np.zeros(MAYBE_SIZE, bool)
+    maybe[np.array(hashes) & np.uint64(MAYBE_SIZE - 1)] = True
+    return Pieces(np.array(hashes)[order], maybe, np.array(ids)[order], np.array(weights)[order], byte_ids, texts)
 
 
 def _lattice(codes: np.ndarray, pieces: Pieces) -> tuple[np.ndarray, np.ndarray]:
@@ -94,12 +101,15 @@ def _lattice(codes: np.ndarray, pieces: Pieces) -> tuple[np.ndarray, np.ndarray]
     for end in range(1, length + 1):
         for n in range(1, min(end, widest) + 1):
             own = state[:, end] - state[:, end - n] * _powers[n]
-            at = np.minimum(np.searchsorted(pieces.hashes, own), len(pieces.hashes) - 1)
-            known = pieces.hashes[at] == own
-            ids[known, end, n - 1] = pieces.ids[at[known]]
-            ways[:, end, n - 1] = total[:, end - n] * np.where(known, pieces.weights[at], BYTES_WEIGHT if n == 1 else 0)
+            word = np.flatnonzero(pieces.maybe[own & np.uint64(MAYBE_SIZE - 1)])
+            at = np.minimum(np.searchsorted(pieces.hashes, own[word]), len(pieces.hashes) - 1)
+            known = pieces.hashes[at] == own[word]
+            word, at = word[known], at[known]
             if n == 1:
-                ids[~known, end, 0] = -2
+                ids[:, end, 0] = -2
+                ways[:, end, 0] = total[:, end - 1] * BYTES_WEIGHT
+            ids[word, end, n - 1] = pieces.ids[at]
+            ways[word, end, n - 1] = total[word, end - n] * pieces.weights[at]
         total[:, end] = ways[:, end].sum(axis=1)
         ways[:, end] /= total[:, end, None]
         # Only ratios matter, and this keeps long words in range.
@@ -147,6 +157,8 @@ def sample_pieces(texts: list[str | None], keys: np.ndarray, pieces: Pieces, see
             left[going] = end - n
             going = going[left[going] > 0]
 
+    plain = (chosen == -2) & (codes < 128)
+    chosen[plain] = pieces.byte_ids[codes[plain]]
     out = []
     for start, size in zip(row_starts.tolist(), lengths.tolist()):
         own = chosen[start : start + size]
@@ -185,7 +197,7 @@ def sampled_pieces(docs: DataFrame, model_path: str, seed: int = 0) -> DataFrame
         pieces = load_pieces(model_path)
         for batch in batches:
             keys = batch.column("doc_id").fill_null(-1).to_numpy()
-            for a, b in batches_by_size(batch.column("text"), 2 << 20):
+            for a, b in batches_by_size(batch.column("text"), 8 << 20):
                 texts = batch.column("text").slice(a, b - a).to_pylist()
                 ids = sample_pieces(texts, keys[a:b], pieces, seed)
                 yield pa.RecordBatch.from_pydict(
