@@ -93,28 +93,31 @@ def _lattice(codes: np.ndarray, pieces: Pieces) -> tuple[np.ndarray, np.ndarray]
     """
     words, length = codes.shape
     widest = min(length, LONGEST_PIECE)
-    state = _prefix_hashes(codes)
-    ids = np.full((words, length + 1, widest), -1, np.int32)
-    ways = np.zeros((words, length + 1, widest))
-    total = np.zeros((words, length + 1))
-    total[:, 0] = 1
+    state = np.ascontiguousarray(_prefix_hashes(codes).T)
+    ids = np.full((length + 1, widest, words), -1, np.int32)
+    ways = np.zeros((length + 1, widest, words))
+    total = np.zeros((length + 1, words))
+    total[0] = 1
+    seen = 1
     for end in range(1, length + 1):
+        ids[end, 0] = -2
+        ways[end, 0] = total[end - 1] * BYTES_WEIGHT
         for n in range(1, min(end, widest) + 1):
-            own = state[:, end] - state[:, end - n] * _powers[n]
+            own = state[end] - state[end - n] * _powers[n]
             word = np.flatnonzero(pieces.maybe[own & np.uint64(MAYBE_SIZE - 1)])
             at = np.minimum(np.searchsorted(pieces.hashes, own[word]), len(pieces.hashes) - 1)
             known = pieces.hashes[at] == own[word]
             word, at = word[known], at[known]
-            if n == 1:
-                ids[:, end, 0] = -2
-                ways[:, end, 0] = total[:, end - 1] * BYTES_WEIGHT
-            ids[word, end, n - 1] = pieces.ids[at]
-            ways[word, end, n - 1] = total[word, end - n] * pieces.weights[at]
-        total[:, end] = ways[:, end].sum(axis=1)
-        ways[:, end] /= total[:, end, None]
+            if len(word):
+                seen = max(seen, n)
+                ids[end, n - 1, word] = pieces.ids[at]
+                ways[end, n - 1, word] = total[end - n, word] * pieces.weights[at]
+        total[end] = ways[end].sum(axis=0)
+        ways[end] /= total[end]
         # Only ratios matter, and this keeps long words in range.
-        total[:, : end + 1] /= total[:, end, None]
-    return ids, np.cumsum(ways, axis=2)
+        total[: end + 1] /= total[end].copy()
+    upto = np.cumsum(ways[:, :seen], axis=1, dtype=np.float32)
+    return ids[:, :seen].transpose(2, 0, 1).copy(), upto.transpose(2, 0, 1).copy()
 
 
 def sample_pieces(texts: list[str | None], keys: np.ndarray, pieces: Pieces, seed: int = 0) -> list[np.ndarray]:
@@ -152,7 +155,8 @@ def sample_pieces(texts: list[str | None], keys: np.ndarray, pieces: Pieces, see
             draw = mix(row_seed[own_row] + (place - row_starts[own_row]).astype(np.uint64) * np.uint64(_STEP))
             u = (draw >> np.uint64(11)).astype(np.float64) / (1 << 53)
             # The last step with any weight ends at 1, but for rounding.
-            n = np.minimum((upto[w, end] <= u[:, None] * upto[w, end, -1:]).sum(axis=1), upto.shape[2] - 1) + 1
+            shares = upto[w, end]
+            n = np.minimum((shares <= (u * shares[:, -1])[:, None]).sum(axis=1), shares.shape[1] - 1) + 1
             chosen[place - n] = ids[w, end, n - 1]
             left[going] = end - n
             going = going[left[going] > 0]
