@@ -47,7 +47,7 @@ class TextEncoder(dict):
     The dictionary itself holds the ids of the first ``most_remembered`` pieces met.
     """
 
-    def __init__(self, tokenizer_path: str, most_remembered: int = 1_500_000):
+    def __init__(self, tokenizer_path: str, most_remembered: int = 500_000):
         from tokenizers import Tokenizer
 
         super().__init__()
