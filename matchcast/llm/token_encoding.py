@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 import re
+import threading
 from array import array
 
 import pyarrow as pa
@@ -69,14 +70,27 @@ class TextEncoder(dict):
         return [b"".join(map(self.__getitem__, pieces(t))) for t in texts]
 
 
+IDLE_SECONDS = 10.0
 _encoders: dict[str, TextEncoder] = {}
+_release: list[threading.Timer] = []
 
 
 def encoder(tokenizer_path: str) -> TextEncoder:
-    """One encoder per worker process and file, so later tasks find its words remembered."""
-    if tokenizer_path not in _encoders:
-        _encoders[tokenizer_path] = TextEncoder(tokenizer_path)
-    return _encoders[tokenizer_path]
+    """One encoder per worker process and file, so later tasks find its words remembered.
+
+    Workers outlive a job, so an encoder is let go once none was asked for in ``IDLE_SECONDS``.
+    """
+    while _release:
+        _release.pop().cancel()
+    timer = threading.Timer(IDLE_SECONDS, _encoders.clear)
+    timer.daemon = True
+    timer.start()
+    _release.append(timer)
+    found = _encoders.get(tokenizer_path)
+    if found is None:
+        found = TextEncoder(tokenizer_path)
+    _encoders[tokenizer_path] = found
+    return found
 
 
 def encode_column(texts: pa.Array, tokenizer_path: str, rows: int = 256) -> list[bytes]:
