@@ -29,18 +29,20 @@ LONGEST_WORD = 32
 RANK_POWER = -1.0
 LENGTH_SCALE = 100.0
 BYTES_WEIGHT = 1e-9
-MAYBE_SIZE = 1 << 19
+BUCKET_BITS = 20
 _STEP = 0x9E3779B97F4A7C15
 
 
 class Pieces(NamedTuple):
     """Pieces by the hash of their characters, byte pieces, and what each id decodes to.
 
-    ``maybe`` is a small table by the last bits of a hash; it rules most strings out.
+    Hashes are sorted.  ``first`` says where those with the same leading bits
+    begin (-1: none); no more than ``deepest`` share them.
     """
 
     hashes: np.ndarray
-    maybe: np.ndarray
+    first: np.ndarray
+    deepest: int
     ids: np.ndarray
     weights: np.ndarray
     byte_ids: np.ndarray
@@ -79,9 +81,27 @@ def load_pieces(model_path: str) -> Pieces:
             ids.append(i)
             weights.append((1.0 + min(-model.get_score(i), i)) ** RANK_POWER * LENGTH_SCALE ** len(piece))
     order = np.argsort(np.array(hashes))
-    maybe = np.zeros(MAYBE_SIZE, bool)
-    maybe[np.array(hashes) & np.uint64(MAYBE_SIZE - 1)] = True
-    return Pieces(np.array(hashes)[order], maybe, np.array(ids)[order], np.array(weights)[order], byte_ids, texts)
+    ordered = np.array(hashes)[order]
+    buckets, begins, sizes = np.unique(_bucket(ordered), return_index=True, return_counts=True)
+    first = np.full(1 << BUCKET_BITS, -1, np.int32)
+    first[buckets] = begins
+    deepest = int(sizes.max())
+    return Pieces(ordered, first, deepest, np.array(ids)[order], np.array(weights)[order], byte_ids, texts)
+
+
+def _bucket(hashes: np.ndarray) -> np.ndarray:
+    return hashes >> np.uint64(64 - BUCKET_BITS)
+
+
+def _find(hashes: np.ndarray, pieces: Pieces) -> tuple[np.ndarray, np.ndarray]:
+    """Which of the hashes are pieces, and where these stand among all pieces."""
+    at = pieces.first[_bucket(hashes)]
+    which = np.flatnonzero(at >= 0)
+    at, wanted = at[which], hashes[which]
+    for _ in range(pieces.deepest - 1):
+        at += (pieces.hashes[at] < wanted) & (at < len(pieces.ids) - 1)
+    known = pieces.hashes[at] == wanted
+    return which[known], at[known]
 
 
 def _lattice(codes: np.ndarray, pieces: Pieces) -> tuple[np.ndarray, np.ndarray]:
@@ -104,18 +124,15 @@ def _lattice(codes: np.ndarray, pieces: Pieces) -> tuple[np.ndarray, np.ndarray]
         ways[end, 0] = total[end - 1] * BYTES_WEIGHT
         for n in range(1, min(end, widest) + 1):
             own = state[end] - state[end - n] * _powers[n]
-            word = np.flatnonzero(pieces.maybe[own & np.uint64(MAYBE_SIZE - 1)])
-            at = np.minimum(np.searchsorted(pieces.hashes, own[word]), len(pieces.hashes) - 1)
-            known = pieces.hashes[at] == own[word]
-            word, at = word[known], at[known]
+            word, at = _find(own, pieces)
             if len(word):
                 seen = max(seen, n)
                 ids[end, n - 1, word] = pieces.ids[at]
                 ways[end, n - 1, word] = total[end - n, word] * pieces.weights[at]
         total[end] = ways[end].sum(axis=0)
         ways[end] /= total[end]
-        # Only ratios matter, and this keeps long words in range.
-        total[: end + 1] /= total[end].copy()
+        # Only ratios within a piece's reach matter, and this keeps long words in range.
+        total[max(end - widest, 0) : end + 1] /= total[end].copy()
     upto = np.cumsum(ways[:, :seen], axis=1, dtype=np.float32)
     return ids[:, :seen].transpose(2, 0, 1).copy(), upto.transpose(2, 0, 1).copy()
 
