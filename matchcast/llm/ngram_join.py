@@ -32,6 +32,7 @@ from matchcast.llm.word_hashing import (
     mix,
     rows_of,
     shingles_of,
+    tidily,
     words_of,
 )
 from matchcast.operators.components import connected_components
@@ -146,7 +147,7 @@ def document_sets(docs: DataFrame) -> DataFrame:
                     {"doc_id": batch.column("doc_id").slice(a, b - a), "set_id": _set_ids(sets), "n_shingles": np.diff(sets.offsets)}
                 )
 
-    return _texts(docs).mapInArrow(read, "doc_id long, set_id long, n_shingles long")
+    return _texts(docs).mapInArrow(tidily(read), "doc_id long, set_id long, n_shingles long")
 
 
 def _texts(docs: DataFrame) -> DataFrame:
@@ -172,7 +173,7 @@ def _index(docs: DataFrame, layouts: list[Layout]) -> DataFrame:
                 keys, rows = segment_keys(sets, layouts)
                 yield pa.RecordBatch.from_pydict({"key": keys.view(np.int64), "set_id": _set_ids(sets)[rows]})
 
-    return _texts(docs).mapInArrow(read, "key long, set_id long")
+    return _texts(docs).mapInArrow(tidily(read), "key long, set_id long")
 
 
 def _stars(index: DataFrame) -> DataFrame:
@@ -270,7 +271,7 @@ def _compare(stars: DataFrame, docs: DataFrame, firsts: DataFrame, keep_differen
                         names=[c.split()[0] for c in _COMPARED.split(", ")],
                     )
 
-    return sorted_stars.mapInArrow(compare, _COMPARED)
+    return sorted_stars.mapInArrow(tidily(compare), _COMPARED)
 
 
 def _missing_pairs(compared: DataFrame, labels: DataFrame) -> DataFrame:

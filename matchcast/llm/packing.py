@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from matchcast.llm.cutting_stock import cutting_plan
 from matchcast.llm.token_encoding import ID_BYTES, encode_column
+from matchcast.llm.word_hashing import tidily
 from matchcast.session import cut_lineage
 
 CAPACITY = 2048
@@ -60,7 +61,7 @@ def document_pieces(
 
     schema = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
     read = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    return read.mapInArrow(cut, schema + (", ids binary" if keep_ids else ""))
+    return read.mapInArrow(tidily(cut), schema + (", ids binary" if keep_ids else ""))
 
 
 def pack(pieces: DataFrame, capacity: int = CAPACITY, unit: int = UNIT) -> DataFrame:

@@ -6,7 +6,7 @@ on that run with array operations, so no Python object is made per word.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -59,6 +59,21 @@ def batches_by_size(texts: pa.Array, most_bytes: int = 1 << 20) -> Iterator[tupl
         start = stop
 
 
+def tidily(work: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]) -> Callable:
+    """``work`` over a task's batches, giving back the memory that Arrow would keep for later batches.
+
+    Workers outlive their tasks, and the next stage may need the memory elsewhere.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pool = pa.default_memory_pool()
+        pool.release_unused()
+        yield from work(batches)
+        pool.release_unused()
+
+    return run
+
+
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The column's bytes, and where each row begins in them (one entry more than rows)."""
     wide = np.int64 if pa.types.is_large_string(texts.type) else np.int32
