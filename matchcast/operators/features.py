@@ -345,6 +345,23 @@ def require_history(match_features: DataFrame) -> DataFrame:
     )
 
 
+def matches_with_history(clean: DataFrame) -> DataFrame:
+    """The matches that :func:`require_history` keeps, found without computing any feature.
+
+    A club has a recent points average exactly when it has an earlier match in
+    the league, so its place in the club's order of matches decides.
+    """
+    rows = to_team_rows(clean).withColumn("__earlier", F.row_number().over(team_window()) > 1)
+    kept = rows.groupBy("league", "match_id").agg(
+        F.first("match_date").alias("match_date"),
+        F.first("season").alias("season"),
+        F.max(F.when(F.col("is_home") == 1, F.col("team"))).alias("home_team"),
+        F.max(F.when(F.col("is_home") == 0, F.col("team"))).alias("away_team"),
+        F.min("__earlier").alias("__both"),
+    )
+    return kept.where("__both").drop("__both")
+
+
 def select_features(columns: list[tuple[str, str]]) -> list[str]:
     """Model inputs from a ``(name, type)`` schema listing, in table order.
 

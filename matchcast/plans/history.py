@@ -220,13 +220,20 @@ def feature_table(spark: SparkSession, tables_dir: str, legacy_compat: bool = Fa
     return FE.require_history(match_features(spark, tables_dir, legacy_compat))
 
 
+def matches_with_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keys, date, season and clubs of the feature table's matches, without their features."""
+    return FE.matches_with_history(clean_matches(spark, tables_dir))
+
+
 def require_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return FE.require_history(match_features(spark, tables_dir)).select("match_id", "league", "season")
+    return matches_with_history(spark, tables_dir).select("match_id", "league", "season")
 
 
 def select_features(spark: SparkSession, tables_dir: str) -> DataFrame:
-    table = feature_table(spark, tables_dir)
-    names = FE.select_features(table.dtypes)
+    # Only column names and types matter here, so no match needs a rating.
+    clean = clean_matches(spark, tables_dir)
+    unrated = clean.select("league", "match_id", *[F.lit(None).cast("double").alias(c) for c in ("elo_home", "elo_away")])
+    names = FE.select_features(FE.build_match_features(clean, unrated).dtypes)
     return spark.createDataFrame(
         [(i + 1, n) for i, n in enumerate(names)], "position INT, feature STRING"
     )
