@@ -10,11 +10,15 @@ Two ways to keep the table current as delivered rows arrive:
   (written, but not yet committed to the checkpoint) can change the table.
 
 * :func:`upsert_match_base` merges batches so that the latest loaded row per
-  key wins.  The table is stored per league; a merge rewrites only the
-  leagues a batch touches, into a new version folder, and then publishes a
-  new manifest naming each league's current folder.  Readers follow the
-  newest complete manifest, so a failed merge leaves the previous version
-  intact and re-merging a batch changes nothing.
+  key wins.  A merge rewrites only the parts of the table that a batch
+  touches, into a new version folder, and then publishes a new manifest naming
+  each part's current folder.  Readers follow the newest complete manifest, so
+  a failed merge leaves the previous version intact and re-merging a batch
+  changes nothing.
+
+Both tables are stored in parts by season and a hash of the match, which a
+match's key fixes.  A busy league therefore spreads over all parts of a season,
+and readers of one season skip the others.
 """
 
 from __future__ import annotations
@@ -25,17 +29,30 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from matchcast.functions import season_of
 from matchcast.operators.clean import CLEAN_COLUMNS, MATCH_KEY, coded_rows, reduce_to_matches
 
 # Load time first: struct comparison then picks by (loaded_at, record_id).
 STORED_COLUMNS = ("loaded_at", "record_id", "league", "match_date", "home_team", "away_team",
                   "home_goals", "away_goals", "result", "odds_home", "odds_draw", "odds_away")
 
+#: Columns that name a part of the stored table: the season, 0 for a match without a date, and a hash bucket.
+PART = ("stored_season", "bucket")
+BUCKETS = 8
+
 
 def _stored(df: DataFrame) -> DataFrame:
     return df.select(*STORED_COLUMNS)
 
 
+def _in_parts(df: DataFrame) -> DataFrame:
+    """``df`` with its part columns, each part in one task so that it is written as one file."""
+    placed = df.withColumn("stored_season", F.coalesce(season_of("match_date"), F.lit(0)).cast("int")).withColumn(
+        "bucket", F.pmod(F.xxhash64(*MATCH_KEY), F.lit(BUCKETS)).cast("int")
+    )
+    return placed.repartition(*PART)
+
+
 def _path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -43,10 +60,12 @@ def _path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
-def read_match_base(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The clean match table from stored first-loaded rows (first loaded per key wins)."""
+def read_match_base(spark: SparkSession, table_dir: str, season: int | None = None) -> DataFrame:
+    """The clean match table, or one season of it, from stored rows (first loaded per key wins)."""
     rows = spark.read.parquet(f"{table_dir}/rows")
-    return reduce_to_matches(rows).select(*CLEAN_COLUMNS)
+    if season is not None:
+        rows = rows.where(F.col("stored_season") == season)
+    return reduce_to_matches(_stored(rows)).select(*CLEAN_COLUMNS)
 
 
 def append_first_loaded(batch: DataFrame, aliases: DataFrame, table_dir: str) -> None:
@@ -59,7 +78,7 @@ def append_first_loaded(batch: DataFrame, aliases: DataFrame, table_dir: str) ->
     """
     coded = coded_rows(batch, aliases)
     first = coded.groupBy(*MATCH_KEY).agg(F.min(F.struct(*STORED_COLUMNS)).alias("r")).select("r.*")
-    first.write.mode("append").partitionBy("league").parquet(f"{table_dir}/rows")
+    _in_parts(first).write.mode("append").partitionBy(*PART).parquet(f"{table_dir}/rows")
 
 
 def stream_match_base(
@@ -108,38 +127,34 @@ def read_upserted(spark: SparkSession, table_dir: str) -> DataFrame:
     if manifest is None:
         raise ValueError(f"no merged version under {table_dir}")
     paths = [r["path"] for r in manifest.select("path").collect()]
-    rows = spark.read.option("basePath", f"{table_dir}/data").parquet(*paths)
+    rows = spark.read.parquet(*paths)
     return reduce_to_matches(_stored(rows), latest=True).select(*CLEAN_COLUMNS)
 
 
 def upsert_batch(batch: DataFrame, aliases: DataFrame, table_dir: str) -> int:
     """Merge one batch of delivered rows: the latest loaded row per key wins.
 
-    Only leagues present in the batch are rewritten.  Returns the new version.
+    Only parts with a match of the batch are rewritten.  Their list has at most
+    ``BUCKETS`` entries a season.  Returns the new version.
     """
     spark = batch.sparkSession
-    coded = _stored(coded_rows(batch, aliases))
+    coded = _in_parts(_stored(coded_rows(batch, aliases)))
     version, manifest = _latest_manifest(spark, table_dir)
-    touched = [r["league"] for r in coded.select("league").distinct().collect()]
+    touched = {tuple(r) for r in coded.select(*PART).distinct().collect()}
     if not touched:
         return version
     new_version = version + 1
     folder = f"{table_dir}/data/v={new_version}-{uuid.uuid4().hex[:8]}"
-    merged = coded
-    if manifest is not None:
-        old_paths = [r["path"] for r in manifest.where(F.col("league").isin(touched)).collect()]
-        if old_paths:
-            old = spark.read.option("basePath", f"{table_dir}/data").parquet(*old_paths)
-            merged = _stored(old).unionByName(coded)
+    paths = {} if manifest is None else {(r["stored_season"], r["bucket"]): r["path"] for r in manifest.collect()}
+    merged = _stored(coded)
+    outdated = [path for part, path in paths.items() if part in touched]
+    if outdated:
+        merged = _stored(spark.read.parquet(*outdated)).unionByName(merged)
     latest = merged.groupBy(*MATCH_KEY).agg(F.max(F.struct(*STORED_COLUMNS)).alias("r")).select("r.*")
-    latest.write.partitionBy("league").parquet(folder)
-    entries = [(new_version, lg, f"{folder}/league={lg}") for lg in touched]
-    if manifest is not None:
-        entries += [
-            (new_version, r["league"], r["path"])
-            for r in manifest.where(~F.col("league").isin(touched)).collect()
-        ]
-    spark.createDataFrame(entries, "version INT, league STRING, path STRING").coalesce(1).write.mode(
+    _in_parts(latest).write.partitionBy(*PART).parquet(folder)
+    paths |= {(season, bucket): f"{folder}/stored_season={season}/bucket={bucket}" for season, bucket in touched}
+    entries = [(new_version, *part, path) for part, path in paths.items()]
+    spark.createDataFrame(entries, "version INT, stored_season INT, bucket INT, path STRING").coalesce(1).write.mode(
         "append"
     ).parquet(f"{table_dir}/manifest")
     return new_version

@@ -24,7 +24,7 @@ def refresh_standings(batch: DataFrame, batch_id: int, aliases: DataFrame, table
     spark = batch.sparkSession
     append_first_loaded(batch, aliases, table_dir)
     touched = coded_rows(batch, aliases).select("league").distinct()
-    base = read_match_base(spark, table_dir).where(F.col("season") == season)
+    base = read_match_base(spark, table_dir, season)
     table = season_standings(base.join(touched, "league", "left_semi"))
     table.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(
         f"{table_dir}/standings"

@@ -98,6 +98,23 @@ def test_upsert_keeps_latest_and_is_idempotent(spark, scratch_dir):
     assert _rows(read_upserted(spark, whole)) == expected
 
 
+def test_merged_table_keeps_league_codes_as_they_are(spark, scratch_dir):
+    from matchcast.streaming.match_base import append_first_loaded, read_match_base, read_upserted, upsert_batch
+
+    tables = os.path.join(data_root(), "sf0.001")
+    results = read_table(spark, tables, "match_results").where("league is not null")
+    aliases = read_table(spark, tables, "team_aliases")
+    # Codes made up for the test: one that is no plain folder name, the others all digits.
+    for code in ("cup:a/b", "007"):
+        coded = results.withColumn("league", F.lit(code))
+        folder = f"{scratch_dir}/{code[:3]}"
+        upsert_batch(coded, aliases, folder)
+        upsert_batch(coded.limit(5), aliases, folder)
+        append_first_loaded(coded, aliases, folder)
+        for table in (read_upserted(spark, folder), read_match_base(spark, folder)):
+            assert [r["league"] for r in table.select("league").distinct().collect()] == [code]
+
+
 def test_live_standings_equal_batch_tables(spark, scratch_dir):
     tables = os.path.join(data_root(), "sf0.001")
     results = read_table(spark, tables, "match_results")
