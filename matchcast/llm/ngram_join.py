@@ -1,7 +1,7 @@
 """Link documents whose word shingles are nearly the same, exactly and without comparing all pairs.
 
-Two sets with a Jaccard similarity of at least 0.9 differ in few shingles, and
-their sizes say in how many at most.  Shingles are dealt by hash into segments.
+Two sets with a high Jaccard similarity differ in few shingles, and their sizes
+say in how many at most.  Shingles are dealt by hash into segments.
 With one segment more than there can be differences, two linked sets agree in
 at least one whole segment.  A segment may also be looked up with one shingle
 left out: then it bears one difference and stands for two segments.  Sets of
@@ -38,6 +38,7 @@ from matchcast.llm.word_hashing import (
 from matchcast.operators.components import connected_components
 from matchcast.session import cut_lineage
 
+#: Words in a shingle, and the least similarity of linked sets in percent, unless a caller says otherwise.
 SHINGLE = 3
 PERCENT = 90
 #: Sizes in one band differ by at most this factor.
@@ -57,23 +58,23 @@ class Layout(NamedTuple):
     loose: int
 
 
-def shingle_sets(texts: pa.Array) -> Words:
-    """Each text's distinct shingles of three lower-case words, as ascending hashes."""
-    return distinct_per_row(shingles_of(words_of(texts), SHINGLE))
+def shingle_sets(texts: pa.Array, width: int = SHINGLE) -> Words:
+    """Each text's distinct shingles of ``width`` lower-case words, as ascending hashes."""
+    return distinct_per_row(shingles_of(words_of(texts), width))
 
 
-def most_differences(total_size: int) -> int:
+def most_differences(total_size: int, percent: int = PERCENT) -> int:
     """How many shingles two linked sets of so many shingles together can differ in."""
-    return total_size * (100 - PERCENT) // (100 + PERCENT)
+    return total_size * (100 - percent) // (100 + percent)
 
 
-def choose_layout(largest: int, documents: int) -> Layout:
+def choose_layout(largest: int, documents: int, percent: int = PERCENT) -> Layout:
     """The cheapest layout for a band of ``documents`` sets of up to ``largest`` shingles.
 
     More loose segments mean fewer and larger ones, hence more index rows but
     fewer chance meetings, which grow with the square of ``documents``.
     """
-    needed = most_differences(2 * largest) + 1
+    needed = most_differences(2 * largest, percent) + 1
     best = None
     for loose in sorted({0, *(needed // 2 * k // 8 for k in range(1, 9)), needed // 2}):
         segments = needed - loose
@@ -95,12 +96,12 @@ def band_limits(largest: int) -> list[int]:
     return limits
 
 
-def segment_keys(sets: Words, layouts: list[Layout]) -> tuple[np.ndarray, np.ndarray]:
-    """Index rows ``(key, row)`` of each set, in its own band and, if near the edge, the next one."""
+def segment_keys(sets: Words, layouts: list[Layout], percent: int = PERCENT) -> tuple[np.ndarray, np.ndarray]:
+    """Index rows ``(key, row)`` of each set, in its own band and in those that larger linked sets can be in."""
     limits = np.array([layout.largest for layout in layouts])
     sizes = np.diff(sets.offsets)
     own = np.searchsorted(limits, sizes)
-    reach = np.searchsorted(limits, np.minimum(sizes * 100 // PERCENT, limits[-1]))
+    reach = np.searchsorted(limits, np.minimum(sizes * 100 // percent, limits[-1]))
     keys, rows = [], []
     item_row = rows_of(sets.offsets)
     for band, (_, segments, loose) in enumerate(layouts):
@@ -136,13 +137,13 @@ def _set_ids(sets: Words) -> np.ndarray:
     return mix(sums[sets.offsets[1:]] - sums[sets.offsets[:-1]] + mix(sizes.astype(np.uint64))).view(np.int64)
 
 
-def document_sets(docs: DataFrame) -> DataFrame:
+def document_sets(docs: DataFrame, width: int = SHINGLE) -> DataFrame:
     """``(doc_id, set_id, n_shingles)``; a text without words has size 0."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for a, b in batches_by_size(batch.column("text")):
-                sets = shingle_sets(batch.column("text").slice(a, b - a))
+                sets = shingle_sets(batch.column("text").slice(a, b - a), width)
                 yield pa.RecordBatch.from_pydict(
                     {"doc_id": batch.column("doc_id").slice(a, b - a), "set_id": _set_ids(sets), "n_shingles": np.diff(sets.offsets)}
                 )
@@ -154,23 +155,23 @@ def _texts(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
 
 
-def _layouts(sizes: DataFrame) -> list[Layout]:
+def _layouts(sizes: DataFrame, percent: int) -> list[Layout]:
     """A layout for each band, from the number of distinct sets in it; there are a few dozen bands."""
     largest = sizes.agg(F.max("n_shingles")).first()[0] or 0
     limits = band_limits(largest)
     band = F.size(F.filter(F.array(*map(F.lit, limits)), lambda x: x < F.col("n_shingles")))
     counts = dict(sizes.where("n_shingles > 0").groupBy(band).count().collect())
-    return [choose_layout(limit, counts.get(k, 0) + counts.get(k - 1, 0)) for k, limit in enumerate(limits)]
+    return [choose_layout(limit, counts.get(k, 0) + counts.get(k - 1, 0), percent) for k, limit in enumerate(limits)]
 
 
-def _index(docs: DataFrame, layouts: list[Layout]) -> DataFrame:
+def _index(docs: DataFrame, layouts: list[Layout], width: int, percent: int) -> DataFrame:
     """``(key, set_id)`` for every segment of every set."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for a, b in batches_by_size(batch.column("text")):
-                sets = shingle_sets(batch.column("text").slice(a, b - a))
-                keys, rows = segment_keys(sets, layouts)
+                sets = shingle_sets(batch.column("text").slice(a, b - a), width)
+                keys, rows = segment_keys(sets, layouts, percent)
                 yield pa.RecordBatch.from_pydict({"key": keys.view(np.int64), "set_id": _set_ids(sets)[rows]})
 
     return _texts(docs).mapInArrow(tidily(read), "key long, set_id long")
@@ -213,7 +214,9 @@ _COMPARED = (
 )
 
 
-def _compare(stars: DataFrame, docs: DataFrame, firsts: DataFrame, keep_differences: bool) -> DataFrame:
+def _compare(
+    stars: DataFrame, docs: DataFrame, firsts: DataFrame, width: int, percent: int, keep_differences: bool
+) -> DataFrame:
     """Compare the texts of each ``(pivot, set_id)`` exactly.
 
     A pivot with many members is copied to several groups of them, so that no
@@ -241,7 +244,7 @@ def _compare(stars: DataFrame, docs: DataFrame, firsts: DataFrame, keep_differen
         for batch in batches:
             for a, b in batches_by_size(batch.column("text")):
                 rows = batch.slice(a, b - a)
-                sets = shingle_sets(rows.column("text"))
+                sets = shingle_sets(rows.column("text"), width)
                 ids = _set_ids(sets)
                 out = []
                 for k, (pivot, group, member, set_id) in enumerate(zip(*(rows.column(c).to_pylist() for c in range(4)))):
@@ -254,10 +257,10 @@ def _compare(stars: DataFrame, docs: DataFrame, firsts: DataFrame, keep_differen
                         new = own[~np.isin(own, core, assume_unique=True)]
                         common = len(own) - len(new)
                         apart = len(own) + len(core) - 2 * common
-                        linked = 100 * common >= PERCENT * (len(own) + len(core) - common)
+                        linked = 100 * common >= percent * (len(own) + len(core) - common)
                         first = np.zeros(0, np.uint64)
                         if keep_differences:
-                            most = len(own) // 9 + 1
+                            most = len(own) * (100 - percent) // percent + 1
                             first = new[:most]
                             if len(first) < most:
                                 gone = core[~np.isin(core, own, assume_unique=True)]
@@ -274,7 +277,7 @@ def _compare(stars: DataFrame, docs: DataFrame, firsts: DataFrame, keep_differen
     return sorted_stars.mapInArrow(tidily(compare), _COMPARED)
 
 
-def _missing_pairs(compared: DataFrame, labels: DataFrame) -> DataFrame:
+def _missing_pairs(compared: DataFrame, labels: DataFrame, percent: int) -> DataFrame:
     """Pairs around one pivot that may be linked and aren't yet in one component.
 
     Two sets that differ from the pivot in ``apart`` places and from each other
@@ -294,7 +297,7 @@ def _missing_pairs(compared: DataFrame, labels: DataFrame) -> DataFrame:
         "pivot", "set_id", "component", "size", "apart", F.explode(F.arrays_zip("at", "shingles")).alias("p")
     ).select("pivot", "set_id", "component", "size", "apart", F.col("p.at").alias("at"), F.col("p.shingles").alias("shingle"))
     places = cut_lineage(places)
-    most = f"((x.size + y.size) * {100 - PERCENT} div {100 + PERCENT})"
+    most = f"((x.size + y.size) * {100 - percent} div {100 + percent})"
     return (
         places.alias("x")
         .join(
@@ -309,27 +312,27 @@ def _missing_pairs(compared: DataFrame, labels: DataFrame) -> DataFrame:
     )
 
 
-def near_copies(docs: DataFrame) -> DataFrame:
+def near_copies(docs: DataFrame, width: int = SHINGLE, percent: int = PERCENT) -> DataFrame:
     """``(doc_id, n_shingles, component_id)``: documents connected by links share a component.
 
-    Two documents link if their sets of three-word shingles have a Jaccard
-    similarity of at least 0.9.  A component is named by its smallest
+    Two documents link if their sets of ``width``-word shingles have a Jaccard
+    similarity of at least ``percent`` / 100.  A component is named by its smallest
     ``doc_id``.  A text with fewer words is one shingle; a null, empty or blank
     text has none and links with nothing.  Each input row gives one row;
     equal sets count as one set.  A row without ``doc_id`` is only compared if
     another row with the same shingles has one.  Sets and shingles are told
     apart by 64-bit hashes.
     """
-    sets = cut_lineage(document_sets(docs))
+    sets = cut_lineage(document_sets(docs, width))
     firsts = sets.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"))
-    layouts = _layouts(firsts)
+    layouts = _layouts(firsts, percent)
     firsts = firsts.select("set_id", "doc_id")
-    stars = cut_lineage(_stars(_index(docs, layouts)))
-    compared = cut_lineage(_compare(stars, docs, firsts, keep_differences=True))
+    stars = cut_lineage(_stars(_index(docs, layouts, width, percent)))
+    compared = cut_lineage(_compare(stars, docs, firsts, width, percent, keep_differences=True))
     links = compared.where("linked").select(F.col("pivot").alias("src"), F.col("set_id").alias("dst"))
     labels = cut_lineage(connected_components(links).withColumnRenamed("node", "set_id"))
-    missing = cut_lineage(_missing_pairs(compared, labels))
-    more = _compare(missing, docs, firsts, keep_differences=False).where("linked")
+    missing = cut_lineage(_missing_pairs(compared, labels, percent))
+    more = _compare(missing, docs, firsts, width, percent, keep_differences=False).where("linked")
     between = more.select(F.col("pivot").alias("src"), F.col("set_id").alias("dst"))
     chained = labels.select(F.col("component").alias("src"), F.col("set_id").alias("dst"))
     labels = connected_components(between.unionByName(chained)).withColumnRenamed("node", "set_id")
@@ -348,11 +351,11 @@ def near_copies(docs: DataFrame) -> DataFrame:
     )
 
 
-def drop_near_copies(docs: DataFrame) -> DataFrame:
+def drop_near_copies(docs: DataFrame, width: int = SHINGLE, percent: int = PERCENT) -> DataFrame:
     """The rows of ``docs`` without those that have a near copy under a smaller ``doc_id``.
 
     One document of each group stays.  Rows that share a ``doc_id`` stay or go
     together, and rows without one stay.
     """
-    others = cut_lineage(near_copies(docs).where("doc_id != component_id").select("doc_id").distinct())
+    others = cut_lineage(near_copies(docs, width, percent).where("doc_id != component_id").select("doc_id").distinct())
     return docs.join(others, "doc_id", "left_anti").select(*docs.columns)

@@ -116,7 +116,8 @@ def test_chat_format_round_trip(spark):
     assert not any(made[8].loss_mask) and made[None] is not None
 
 
-def test_near_copies_equal_comparing_all_pairs(spark, docs, empty):
+@pytest.mark.parametrize(("width", "percent"), [(3, 90), (5, 80)])
+def test_near_copies_equal_comparing_all_pairs(spark, docs, empty, width, percent):
     rng = random.Random(9)
     base = [[rng.choice(_VOCABULARY) for _ in range(n)] for n in (12, 40, 150, 400)]
     texts = list(TEXTS)
@@ -128,20 +129,29 @@ def test_near_copies_equal_comparing_all_pairs(spark, docs, empty):
     sets = []
     for text in texts:
         words = "".join(c.lower() if c.isascii() else c for c in text or "").replace("\x00", "\x00").split()
-        sets.append({tuple(words[i : i + 3]) for i in range(max(1, len(words) - 2))} if words else set())
+        sets.append({tuple(words[i : i + width]) for i in range(max(1, len(words) - width + 1))} if words else set())
     label = list(range(len(texts)))
     for i, a in enumerate(sets):
         for j in range(i):
-            if a and 100 * len(a & sets[j]) >= 90 * len(a | sets[j]):
+            if a and 100 * len(a & sets[j]) >= percent * len(a | sets[j]):
                 old, new = max(label[i], label[j]), min(label[i], label[j])
                 label = [new if x == old else x for x in label]
     table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    got = {r.doc_id: (r.n_shingles, r.component_id) for r in ngram_join.near_copies(table).collect()}
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in ngram_join.near_copies(table, width, percent).collect()}
     assert got == {i: (len(s), label[i]) for i, s in enumerate(sets)}
     assert ngram_join.near_copies(empty).count() == 0
     assert ngram_join.drop_near_copies(docs).columns == docs.columns
 
 
+def test_pipeline_drops_copies_from_four_fifths_of_five_word_shingles_on(spark):
+    words = [f"w{i}" for i in range(204)]  # 200 shingles of five words
+    edited = [f"x{i}" if i in (30, 80, 130, 180) else w for i, w in enumerate(words)]  # 180 of 220 shared: 0.82
+    other = [f"x{i}" if i in (30, 60, 90, 120, 150) else w for i, w in enumerate(words)]  # 175 of 225 shared: 0.78
+    for texts, kept in (([words, edited], [0]), ([words, other], [0, 1])):
+        table = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+        assert sorted(r.doc_id for r in corpus_pipeline.distinct_documents(spark, table, "").collect()) == kept
+
+
 def test_shards_are_contiguous_and_balanced(docs, empty):
     rows = sharding.balanced_shards(docs, shards=3).toPandas().sort_values(["shard", "slot"])
     assert len(rows) == docs.count() and rows["doc_id"].dropna().is_monotonic_increasing
