@@ -81,6 +81,12 @@ def test_packing_places_each_token_once(docs, empty):
     assert packing.pack(packing.document_pieces(empty, path)).count() == 0
 
 
+def test_packed_sequences_hold_their_token_ids(spark, docs):
+    rows = corpus_pipeline.packed_sequences(spark, docs.where("doc_id is not null").dropDuplicates(["doc_id"]), "").toPandas()
+    for doc_id, own in rows.sort_values("start").groupby("doc_id"):
+        assert np.frombuffer(b"".join(own["ids"]), "<u4").tolist() == _encoded(TEXTS[doc_id // 3], "byte_bpe_50k.json")
+
+
 def test_sketches_estimate_and_merge():
     words = [" ".join(f"w{i}" for i in range(a, b)) for a, b in ((0, 3000), (1000, 4000), (0, 4000))]
     a, b, both = fingerprints.sketches(pa.array(words))
