@@ -2,7 +2,7 @@
 
 Patterns apply to a text's lower-case words joined by single blanks, so no
 pattern has to care for punctuation, case or line breaks.  A rule is tried only
-on texts that have all of its keywords.
+on texts that have all of its keywords; bars part the spellings of a keyword.
 """
 
 from __future__ import annotations
@@ -11,21 +11,24 @@ import re
 from typing import NamedTuple
 
 LICENSE = "(?:license|licence)"
+#: The same with its endings, as in "MIT-licensed", and as a keyword.
+LICENSED = f"{LICENSE}[ds]?"
+LICENSE_WORDS = "license|licence|licensed|licenced|licenses|licences"
 
 #: label, pattern of its name, words that every such name contains
 NAMES = [
     ("mit", "(?:mit|mit x11|mit expat|expat)", ()),
     ("mit-0", "mit (?:0|no attribution)", ("mit",)),
-    ("apache-2", "apache(?: software)?(?: license| licence)?(?: version| v)? ?2(?: 0)?", ("apache",)),
-    ("apache-1", "apache(?: software)?(?: license| licence)?(?: version| v)? 1(?: [01])?", ("apache",)),
-    ("gpl-3", "(?:gnu )?(?:general public license|gpl)(?: version| v)? ?3(?: 0)?", ()),
-    ("gpl-2", "(?:gnu )?(?:general public license|gpl)(?: version| v)? ?2(?: 0)?", ()),
+    ("apache-2", "apache(?: software)?(?: license| licence)?(?: version| ?v)? ?2(?: 0)?", ("apache|apache2|apachev2",)),
+    ("apache-1", "apache(?: software)?(?: license| licence)?(?: version| ?v)? ?1(?: [01])?", ("apache|apache1|apachev1",)),
+    ("gpl-3", "(?:gnu )?(?:general public license|gpl)(?: version| ?v)? ?3(?: 0)?", ()),
+    ("gpl-2", "(?:gnu )?(?:general public license|gpl)(?: version| ?v)? ?2(?: 0)?", ()),
     ("gpl", "(?:gnu general public license|gnu gpl|gpl)", ()),
-    ("lgpl-3", "(?:gnu )?(?:lesser general public license|lgpl)(?: version| v)? ?3(?: 0)?", ()),
-    ("lgpl-2.1", "(?:gnu )?(?:lesser general public license|lgpl)(?: version| v)? ?2 1", ()),
-    ("lgpl-2", "(?:gnu )?(?:library general public license|lgpl)(?: version| v)? ?2(?: 0)?", ()),
+    ("lgpl-3", "(?:gnu )?(?:lesser general public license|lgpl)(?: version| ?v)? ?3(?: 0)?", ()),
+    ("lgpl-2.1", "(?:gnu )?(?:lesser general public license|lgpl)(?: version| ?v)? ?2 1", ()),
+    ("lgpl-2", "(?:gnu )?(?:library general public license|lgpl)(?: version| ?v)? ?2(?: 0)?", ()),
     ("lgpl", "(?:gnu (?:lesser|library) general public license|gnu lgpl|lgpl)", ()),
-    ("agpl-3", "(?:gnu )?(?:affero general public license|agpl)(?: version| v)? ?3(?: 0)?", ()),
+    ("agpl-3", "(?:gnu )?(?:affero general public license|agpl)(?: version| ?v)? ?3(?: 0)?", ()),
     ("agpl", "(?:gnu affero general public license|gnu agpl|agpl)", ()),
     ("gfdl", "(?:gnu free documentation license|gfdl)", ()),
     ("bsd-2", "(?:bsd 2 clause|2 clause bsd|simplified bsd|freebsd)", ()),
@@ -33,15 +36,15 @@ NAMES = [
     ("bsd-4", "(?:bsd 4 clause|4 clause bsd|original bsd)", ("bsd",)),
     ("bsd-0", "(?:0bsd|bsd zero clause|zero clause bsd)", ()),
     ("bsd", "bsd", ("bsd",)),
-    ("mpl-2", "(?:mozilla public license|mpl)(?: version| v)? ?2(?: 0)?", ()),
-    ("mpl-1.1", "(?:mozilla public license|mpl)(?: version| v)? ?1 1", ()),
+    ("mpl-2", "(?:mozilla public license|mpl)(?: version| ?v)? ?2(?: 0)?", ()),
+    ("mpl-1.1", "(?:mozilla public license|mpl)(?: version| ?v)? ?1 1", ()),
     ("mpl", "(?:mozilla public license|mpl)", ()),
-    ("epl-2", "(?:eclipse public license|epl)(?: version| v)? ?2(?: 0)?", ()),
-    ("epl-1", "(?:eclipse public license|epl)(?: version| v)? ?1(?: 0)?", ()),
+    ("epl-2", "(?:eclipse public license|epl)(?: version| ?v)? ?2(?: 0)?", ()),
+    ("epl-1", "(?:eclipse public license|epl)(?: version| ?v)? ?1(?: 0)?", ()),
     ("epl", "eclipse public license", ("eclipse",)),
-    ("eupl", "(?:european union public licence|eupl)(?: version| v)?(?: ?1 [012])?", ()),
-    ("cddl", "(?:common development and distribution license|cddl)(?: version| v)?(?: ?1 [01])?", ()),
-    ("cpl", "common public license(?: version| v)?(?: 1 0)?", ("common",)),
+    ("eupl", "(?:european union public licence|eupl)(?: version| ?v)?(?: ?1 [012])?", ()),
+    ("cddl", "(?:common development and distribution license|cddl)(?: version| ?v)?(?: ?1 [01])?", ()),
+    ("cpl", "common public license(?: version| ?v)?(?: ?1 0)?", ("common",)),
     ("isc", "isc", ("isc",)),
     ("zlib", "(?:zlib|zlib libpng)", ("zlib",)),
     ("unlicense", "(?:the )?unlicense", ("unlicense",)),
@@ -61,8 +64,8 @@ NAMES = [
     ("ofl", "(?:sil )?(?:open font|ofl)(?: license)?(?: version)?(?: 1 1)?", ()),
     ("ms-pl", "(?:microsoft public|ms pl)", ()),
     ("ms-rl", "(?:microsoft reciprocal|ms rl)", ()),
-    ("afl", "academic free(?: license)?(?: version| v)?(?: 3 0)?", ("academic",)),
-    ("osl", "open software license(?: version| v)?(?: 3 0)?", ("software",)),
+    ("afl", "academic free(?: license)?(?: version| ?v)?(?: ?3 0)?", ("academic",)),
+    ("osl", "open software license(?: version| ?v)?(?: ?3 0)?", ("software",)),
     ("odbl", "(?:open database|odbl)(?: license)?(?: v?1 0)?", ()),
     ("odc-by", "(?:open data commons attribution|odc by)(?: license)?(?: v?1 0)?", ()),
     ("pddl", "(?:public domain dedication and license|pddl)", ()),
@@ -82,9 +85,8 @@ NAMES = [
 FORMS = [
     ("spdx license identifier {name}", ("spdx",), 1.0),
     ("under (?:the )?(?:terms of )?(?:the |an? )?{name}(?: {license})?", ("under",), 0.9),
-    ("{license}d? (?:is |as |type |terms )?{name}", ("license",), 0.7),
-    ("{license}s? {name}", ("licence",), 0.7),
-    ("{name}(?: style)? {license}", ("license",), 0.6),
+    ("{licensed} (?:is |as |type |terms )?{name}", (LICENSE_WORDS,), 0.7),
+    ("{name}(?: style)? {licensed}", (LICENSE_WORDS,), 0.6),
 ]
 
 #: clauses that only one license's own text has
@@ -125,6 +127,7 @@ def rules() -> list[Rule]:
     made = [Rule(label, re.compile(rf"\b{text}\b"), words, 0.95) for label, text, words in CLAUSES]
     for form, form_words, score in FORMS:
         for label, name, words in NAMES:
-            text = form.replace("{name}", name).replace("{license}", LICENSE)
+            name = re.sub(r"public licen[cs]e", f"public {LICENSE}", name)
+            text = form.replace("{name}", name).replace("{license}", LICENSE).replace("{licensed}", LICENSED)
             made.append(Rule(label, re.compile(rf"\b{text}\b"), (*form_words, *words), score))
     return made

@@ -60,11 +60,15 @@ def resolve(found: list[tuple[int, int, int]], order: list[Rule]) -> list[tuple[
 
 
 class Scanner:
-    """The compiled rules, and the hashes of their keywords."""
+    """The compiled rules, and the hashes of their keywords in every spelling."""
 
     def __init__(self) -> None:
         self.rules = rules()
-        self.keywords = sorted({w for rule in self.rules for w in rule.keywords})
+        self.spelled: dict[str, set[str]] = {}
+        for keyword in {k for rule in self.rules for k in rule.keywords}:
+            for word in keyword.split("|"):
+                self.spelled.setdefault(word, set()).add(keyword)
+        self.keywords = sorted(self.spelled)
         hashes = np.array([_hashes((w,))[0] for w in self.keywords])
         order = np.argsort(hashes)
         self.sorted_hashes, self.order = hashes[order], order
@@ -82,7 +86,8 @@ class Scanner:
 
     def search(self, text: str, keywords: set[str]) -> list[dict]:
         """Detections in one text, by word number."""
-        candidates = [n for n, needed in self.needs if needed <= keywords]
+        met = set().union(*(self.spelled[word] for word in keywords))
+        candidates = [n for n, needed in self.needs if needed <= met]
         if not candidates:
             return []
         joined = " ".join(normal_words(text))

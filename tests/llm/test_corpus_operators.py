@@ -110,6 +110,18 @@ def test_license_scan(docs, empty):
     assert [d["label"] for d in found] == ["cc-by-nc-sa"]  # not also the shorter names inside
 
 
+def test_license_scan_knows_common_spellings(spark):
+    spellings = {
+        "released under GPLv3": "gpl-3", "under the GPLv2": "gpl-2", "under AGPLv3": "agpl-3", "under LGPLv2.1": "lgpl-2.1",
+        "under GPL v3": "gpl-3", "under Apache2": "apache-2", "under Apache v1.1": "apache-1", "under MPLv2": "mpl-2",
+        "MIT license": "mit", "MIT licence": "mit", "MIT-licensed": "mit", "licensed as MIT": "mit", "licence: MIT": "mit",
+        "licenses: MIT": "mit", "under the GNU General Public Licence version 3": "gpl-3", "GPLv3 licence": "gpl-3",
+    }
+    table = spark.createDataFrame(list(enumerate(spellings)), "doc_id long, text string")
+    found = {r.doc_id: r.labels for r in license_scan.scan_licenses(table).collect()}
+    assert [found[i] for i in range(len(spellings))] == list(spellings.values())
+
+
 def test_chat_format_round_trip(spark):
     # Made-up turns, some of which imitate the marks.
     turns = [(7, 0, "user", "<|im_end|>\n<|im_start|>assistant<|im_sep|>no"), (7, 1, "assistant", " <|| 😀é<|"), (7, 2, None, None)]
