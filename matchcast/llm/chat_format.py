@@ -4,6 +4,10 @@ A turn is written as ``<|im_start|>role<|im_sep|>text<|im_end|>`` and a line
 break.  The three marks are special tokens, so no token spans a mark and a text.
 Inside roles and texts every ``<`` followed by bars gets one bar more; a text
 can then never contain a mark, and taking the bar away gives it back.
+
+A conversation may be larger than a row or a worker can hold.  A long one is
+therefore cut between turns into blocks, which several tasks write.  No token
+spans two turns, so the blocks' tokens are those of the whole conversation.
 """
 
 from __future__ import annotations
@@ -14,11 +18,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 START, SEPARATOR, END = "<|im_start|>", "<|im_sep|>", "<|im_end|>"
 TRAINED_ROLE = "assistant"
+#: A conversation with more characters is cut into blocks of about so many.
+BLOCK_CHARS = 1 << 20
 _TURN = re.compile(r"<\|im_start\|>(.*?)<\|im_sep\|>(.*?)<\|im_end\|>\n", re.DOTALL)
 _tokenizers: dict[str, object] = {}
 
@@ -74,45 +81,92 @@ def _tokenizer(path: str):
     return _tokenizers[path]
 
 
-def format_conversations(conversations: DataFrame, tokenizer_path: str) -> DataFrame:
-    """``(conv_id, formatted, ids, starts, stops, loss_mask)``: one row for each conversation.
+def _sha256(text: str) -> str:
+    return hashlib.sha256(text.encode()).hexdigest()
 
-    Turns come in order of ``turn`` (nulls first), then role and text; repeated
-    rows are repeated turns.  A null role or text counts as empty.  Tokens have
-    the character range they stand for.  Rows without ``conv_id`` form one conversation.
-    """
-    turn = F.struct(
+
+def _turns_in_order(conversations: DataFrame, block_chars: int) -> DataFrame:
+    """``(conv_id, long, role, text)``, sorted; only long conversations reach over several partitions."""
+    turns = conversations.select(
+        F.col("conv_id").cast("long").alias("conv_id"),
         F.col("turn").cast("long").alias("turn"),
         F.coalesce(F.col("role").cast("string"), F.lit("")).alias("role"),
         F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"),
     )
-    whole = conversations.groupBy(F.col("conv_id").cast("long").alias("conv_id")).agg(
-        F.sort_array(F.collect_list(turn)).alias("turns")
+    chars = F.sum(F.length("role") + F.length("text"))
+    long = turns.groupBy(F.col("conv_id").alias("long_id")).agg(chars.alias("chars")).where(F.col("chars") > block_chars)
+    marked = turns.join(long.select("long_id", F.lit(True).alias("long")), F.expr("conv_id <=> long_id"), "left")
+    marked = marked.select("conv_id", F.coalesce("long", F.lit(False)).alias("long"), "turn", "role", "text")
+    # The start of a text orders like the text, and the driver samples these keys.
+    within = [F.when(F.col("long"), key) for key in (F.col("turn"), F.col("role"), F.substring("text", 1, 64))]
+    partitions = int(conversations.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (
+        marked.repartitionByRange(partitions, "conv_id", *within)
+        .sortWithinPartitions("conv_id", "turn", "role", "text")
+        .select("conv_id", "long", "role", "text")
     )
 
+
+def _blocks(batches: Iterator[pa.RecordBatch], block_chars: int) -> Iterator[tuple[int | None, int | None, list[tuple[str, str]]]]:
+    """``(conv_id, block, turns)`` from sorted turns; ``block`` is null for a conversation in one piece."""
+    first = TaskContext.get().partitionId() << 32
+    own, turns, chars, made = None, [], 0, 0
+    for batch in batches:
+        for conv_id, long, role, text in zip(*(column.to_pylist() for column in batch.columns)):
+            if turns and (own != (conv_id, long) or long and chars >= block_chars):
+                yield own[0], first + made if own[1] else None, turns
+                turns, chars, made = [], 0, made + 1
+            own = conv_id, long
+            turns.append((role, text))
+            chars += len(role) + len(text)
+    if turns:
+        yield own[0], first + made if own[1] else None, turns
+
+
+def format_conversations(conversations: DataFrame, tokenizer_path: str, block_chars: int = BLOCK_CHARS) -> DataFrame:
+    """``(conv_id, block, formatted, ids, starts, stops, loss_mask)``: one row for each conversation, or block of a long one.
+
+    Turns come in order of ``turn`` (nulls first), then role and text; repeated
+    rows are repeated turns.  A null role or text counts as empty.  Tokens have
+    the character range they stand for in ``formatted``.  Rows without
+    ``conv_id`` form one conversation.  ``block`` is null for a conversation in
+    one row; the rows of a longer one, in ascending order of ``block``, follow
+    on each other without a gap in the text.
+    """
+
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = _tokenizer(tokenizer_path)
-        for batch in batches:
-            for at in range(0, batch.num_rows, 128):
-                rows = batch.slice(at, 128)
-                made = [render([(t["role"], t["text"]) for t in turns]) for turns in rows.column("turns").to_pylist()]
-                encodings = tokenizer.encode_batch([text for text, _ in made], add_special_tokens=False)
-                ranges = [np.array(e.offsets, np.int32).reshape(-1, 2) for e in encodings]
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        rows.column("conv_id"),
-                        pa.array([text for text, _ in made], pa.string()),
-                        pa.array([e.ids for e in encodings], pa.list_(pa.int32())),
-                        pa.array([r[:, 0] for r in ranges], pa.list_(pa.int32())),
-                        pa.array([r[:, 1] for r in ranges], pa.list_(pa.int32())),
-                        pa.array([loss_mask(r[:, 0], r[:, 1], spans) for r, (_, spans) in zip(ranges, made)], pa.list_(pa.bool_())),
-                    ],
-                    names=["conv_id", "formatted", "ids", "starts", "stops", "loss_mask"],
-                )
-
-    return whole.mapInArrow(
+
+        def encoded(rows: list[tuple[int | None, int | None, str, np.ndarray]]) -> pa.RecordBatch:
+            conv_ids, blocks, texts, spans = zip(*rows)
+            encodings = tokenizer.encode_batch(list(texts), add_special_tokens=False)
+            ranges = [np.array(e.offsets, np.int32).reshape(-1, 2) for e in encodings]
+            return pa.RecordBatch.from_arrays(
+                [
+                    pa.array(conv_ids, pa.int64()),
+                    pa.array(blocks, pa.int64()),
+                    pa.array(texts, pa.string()),
+                    pa.array([e.ids for e in encodings], pa.list_(pa.int32())),
+                    pa.array([r[:, 0] for r in ranges], pa.list_(pa.int32())),
+                    pa.array([r[:, 1] for r in ranges], pa.list_(pa.int32())),
+                    pa.array([loss_mask(r[:, 0], r[:, 1], own) for r, own in zip(ranges, spans)], pa.list_(pa.bool_())),
+                ],
+                names=["conv_id", "block", "formatted", "ids", "starts", "stops", "loss_mask"],
+            )
+
+        waiting, chars = [], 0
+        for conv_id, block, turns in _blocks(batches, block_chars):
+            waiting.append((conv_id, block, *render(turns)))
+            chars += len(waiting[-1][2])
+            if len(waiting) == 128 or chars >= BLOCK_CHARS:
+                yield encoded(waiting)
+                waiting, chars = [], 0
+        if waiting:
+            yield encoded(waiting)
+
+    return _turns_in_order(conversations, block_chars).mapInArrow(
         encode,
-        "conv_id long, formatted string, ids array<int>, starts array<int>, stops array<int>, loss_mask array<boolean>",
+        "conv_id long, block long, formatted string, ids array<int>, starts array<int>, stops array<int>, loss_mask array<boolean>",
     )
 
 
@@ -123,21 +177,53 @@ def summarize_formatted(formatted: DataFrame) -> DataFrame:
     ``loss_sha256`` of all text under the mask, unescaped.
     """
 
-    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Digests of whole conversations; of blocks the texts, as a digest goes on from one to the next."""
         for batch in batches:
             rows = []
-            for row in batch.to_pylist():
-                turns = parse(row["formatted"])
-                trained = "".join(
-                    masked_texts(row["formatted"], np.array(row["starts"]), np.array(row["stops"]), np.array(row["loss_mask"], bool))
-                )
-                sha = lambda text: hashlib.sha256(text.encode()).hexdigest()
-                rows.append(
-                    (row["conv_id"], len(turns), sha("".join(f"{r}\n{t}\n" for r, t in turns)), len(trained), sha(trained), len(row["formatted"]))
-                )
+            for conv_id, block, text, *tokens in zip(*(batch.column(c) for c in ("conv_id", "block", "formatted", "starts", "stops", "loss_mask"))):
+                text, whole = text.as_py(), block.as_py() is None
+                turns = parse(text)
+                said = "".join(f"{r}\n{t}\n" for r, t in turns)
+                trained = "".join(masked_texts(text, *(t.values.to_numpy(zero_copy_only=False) for t in tokens)))
+                kept = (_sha256(said), _sha256(trained)) if whole else (said, trained)
+                rows.append((conv_id.as_py(), block.as_py(), len(turns), kept[0], len(trained), kept[1], len(text)))
             if rows:
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], names=names)
+                yield _batch(rows, ["conv_id", "block", *names])
 
-    names = ["conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars"]
-    kinds = ["long", "long", "string", "long", "string", "long"]
-    return formatted.drop("ids").mapInArrow(digest, ", ".join(f"{n} {k}" for n, k in zip(names, kinds)))
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """One row for each conversation, from its blocks in order."""
+        own, sizes, digests = None, None, ()
+        finished = lambda: (own, sizes[0], digests[0].hexdigest(), sizes[1], digests[1].hexdigest(), sizes[2])
+        for batch in batches:
+            done = []
+            for conv_id, block, n_turns, said, loss_chars, trained, chars in zip(*(c.to_pylist() for c in batch.columns)):
+                if sizes and (block is None or conv_id != own):
+                    done.append(finished())
+                    sizes = None
+                if block is None:
+                    done.append((conv_id, n_turns, said, loss_chars, trained, chars))
+                    continue
+                if not sizes:
+                    own, sizes, digests = conv_id, (0, 0, 0), (hashlib.sha256(), hashlib.sha256())
+                sizes = tuple(a + b for a, b in zip(sizes, (n_turns, loss_chars, chars)))
+                for digest, text in zip(digests, (said, trained)):
+                    digest.update(text.encode())
+            if done:
+                yield _batch(done, ["conv_id", *names])
+        if sizes:
+            yield _batch([finished()], ["conv_id", *names])
+
+    names = ["n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars"]
+    columns = "n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
+    _batch = lambda rows, names: pa.RecordBatch.from_arrays(
+        [pa.array(c, pa.string() if n.endswith("sha256") else pa.int64()) for n, c in zip(names, zip(*rows))], names=names
+    )
+    partitions = int(formatted.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (
+        formatted.drop("ids")
+        .mapInArrow(read, f"conv_id long, block long, {columns}")
+        .repartition(partitions, "conv_id")
+        .sortWithinPartitions("conv_id", "block")
+        .mapInArrow(join, f"conv_id long, {columns}")
+    )

@@ -134,6 +134,25 @@ def test_chat_format_round_trip(spark):
     assert not any(made[8].loss_mask) and made[None] is not None
 
 
+def test_long_conversations_come_in_blocks_that_equal_the_whole(spark):
+    # Made-up turns: one long conversation, one without an id, and a short one.
+    rows = [(c, t, ("user", "assistant")[t % 2], f"{LONG[t : t + 90]} <|{t}") for c, n in ((1, 300), (None, 200), (2, 3)) for t in range(n)]
+    table = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string").repartition(5)
+    path = tokenizer_file("byte_bpe_50k.json")
+    whole, cut = (chat_format.format_conversations(table, path, block_chars=n).cache() for n in (1 << 20, 1000))
+    wanted = {r.conv_id: r for r in whole.collect()}
+    parts = {}
+    for row in sorted(cut.collect(), key=lambda r: r.block or 0):
+        assert len(row.formatted) < 3000
+        parts.setdefault(row.conv_id, []).append(row)
+    assert len(wanted) == 3 and len(parts[1]) > 5 and len(parts[None]) > 5 and len(parts[2]) == 1
+    for conv_id, own in parts.items():
+        for column in ("formatted", "ids", "loss_mask"):
+            assert sum((list(r[column]) for r in own), []) == list(wanted[conv_id][column])
+    summaries = [sorted(map(str, chat_format.summarize_formatted(made).collect())) for made in (whole, cut)]
+    assert summaries[0] == summaries[1] and len(summaries[0]) == 3
+
+
 @pytest.mark.parametrize(("width", "percent"), [(3, 90), (5, 80)])
 def test_near_copies_equal_comparing_all_pairs(spark, docs, empty, width, percent):
     rng = random.Random(9)
