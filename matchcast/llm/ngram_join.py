@@ -7,7 +7,11 @@ at least one whole segment.  A segment may also be looked up with one shingle
 left out: then it bears one difference and stands for two segments.  Sets of
 similar size share one layout of segments, which is chosen by cost.
 
-Sets that agree in a segment form a bucket, and large groups of copies form
+Less similar sets would need so many segments that most are nearly empty.  They
+are looked up by their lowest shingles instead: of these, each set has one more
+than it can have shingles that the other lacks, so two linked sets share one.
+
+Sets that agree in a segment or low shingle form a bucket, and large groups of copies form
 large buckets.  No bucket is expanded into pairs.  Its most typical member
 becomes the pivot, and each member is compared with the pivot only.  That
 comparison also yields the shingles in which a member differs from the pivot.
@@ -43,6 +47,8 @@ SHINGLE = 3
 PERCENT = 90
 #: Sizes in one band differ by at most this factor.
 BAND_RATIO = 1.5
+#: Segments are used from this similarity on, low shingles below it.
+LEAST_SEGMENT_PERCENT = 90
 #: Cost of a false meeting of two sets in a bucket, in index rows.
 MEETING_COST = 20.0
 STAR_ROWS = 500
@@ -130,6 +136,15 @@ def segment_keys(sets: Words, layouts: list[Layout], percent: int = PERCENT) ->
     return np.concatenate(keys), np.concatenate(rows)
 
 
+def low_shingle_keys(sets: Words, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Index rows ``(key, row)`` of each set: its lowest shingles, one of which any linked set has among its own."""
+    sizes = np.diff(sets.offsets)
+    wanted = sizes * (100 - percent) // 100 + 1
+    row = rows_of(sets.offsets)
+    low = np.arange(len(row)) - sets.offsets[row] < wanted[row]
+    return sets.hashes[low], row[low]
+
+
 def _set_ids(sets: Words) -> np.ndarray:
     """One number for each distinct set, from the sum of its scattered hashes and its size."""
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(sets.hashes ^ np.uint64(0x5851F42D4C957F2D)))])
@@ -164,14 +179,14 @@ def _layouts(sizes: DataFrame, percent: int) -> list[Layout]:
     return [choose_layout(limit, counts.get(k, 0) + counts.get(k - 1, 0), percent) for k, limit in enumerate(limits)]
 
 
-def _index(docs: DataFrame, layouts: list[Layout], width: int, percent: int) -> DataFrame:
-    """``(key, set_id)`` for every segment of every set."""
+def _index(docs: DataFrame, layouts: list[Layout] | None, width: int, percent: int) -> DataFrame:
+    """``(key, set_id)`` for every segment of every set, or without ``layouts`` for its low shingles."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for a, b in batches_by_size(batch.column("text")):
                 sets = shingle_sets(batch.column("text").slice(a, b - a), width)
-                keys, rows = segment_keys(sets, layouts, percent)
+                keys, rows = segment_keys(sets, layouts, percent) if layouts else low_shingle_keys(sets, percent)
                 yield pa.RecordBatch.from_pydict({"key": keys.view(np.int64), "set_id": _set_ids(sets)[rows]})
 
     return _texts(docs).mapInArrow(tidily(read), "key long, set_id long")
@@ -325,7 +340,7 @@ def near_copies(docs: DataFrame, width: int = SHINGLE, percent: int = PERCENT) -
     """
     sets = cut_lineage(document_sets(docs, width))
     firsts = sets.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"))
-    layouts = _layouts(firsts, percent)
+    layouts = _layouts(firsts, percent) if percent >= LEAST_SEGMENT_PERCENT else None
     firsts = firsts.select("set_id", "doc_id")
     stars = cut_lineage(_stars(_index(docs, layouts, width, percent)))
     compared = cut_lineage(_compare(stars, docs, firsts, width, percent, keep_differences=True))
