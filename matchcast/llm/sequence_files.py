@@ -21,7 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from matchcast.llm.token_encoding import encode_column
+from matchcast.llm.token_encoding import encode_column, encoder
 from matchcast.session import cut_lineage
 
 SEQUENCE_LENGTH = 2048
@@ -129,7 +129,7 @@ class SequenceReader:
 
 
 def write_sequences(
-    docs: DataFrame, tokenizer_path: str, folder: str, vocabulary_size: int = 1 << 16, length: int = SEQUENCE_LENGTH
+    docs: DataFrame, tokenizer_path: str, folder: str, length: int = SEQUENCE_LENGTH
 ) -> DataFrame:
     """Encode all documents in ascending order of id into files in ``folder``; return the list of files.
 
@@ -146,6 +146,7 @@ def write_sequences(
         first = next((b for b in batches if b.num_rows), None)
         if first is None:
             return
+        vocabulary_size = max(encoder(tokenizer_path).tokenizer.get_vocab().values()) + 1
         with SequenceWriter(path, vocabulary_size, length) as out:
             batch = first
             while batch is not None:

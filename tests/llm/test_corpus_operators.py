@@ -252,6 +252,17 @@ def test_sequence_files_give_back_every_id(spark, docs, empty):
     assert sequence_files.read_documents(sequence_files.write_sequences(empty, path, fresh_output_dir(spark, "none"))).count() == 0
 
 
+def test_sequence_files_hold_ids_of_large_vocabularies(spark, scratch_dir):
+    from tokenizers import Tokenizer, models, pre_tokenizers
+
+    tokenizer = Tokenizer(models.WordLevel({f"w{i}": i for i in range(70_000)}, unk_token="w0"))
+    tokenizer.pre_tokenizer = pre_tokenizers.Whitespace()
+    tokenizer.save(path := f"{scratch_dir}/large.json")
+    table = spark.createDataFrame([(1, "w5 w69999")], "doc_id long, text string")
+    files = sequence_files.write_sequences(table, path, fresh_output_dir(spark, "large"))
+    assert sequence_files.SequenceReader(files.first()["path"]).ids(0, 3).tolist() == [5, 69_999, 1]
+
+
 def test_pipeline_keeps_columns_and_packs_the_rest(spark):
     tables = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     given = docs = spark.read.parquet(f"{tables}/documents.parquet")
