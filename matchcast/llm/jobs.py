@@ -11,7 +11,17 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchcast.llm import language_id, license_scan, ngram_join, packing, piece_sampling, quality_rules, sequence_files, sharding
+from matchcast.llm import (
+    language_id,
+    license_scan,
+    neighbour_search,
+    ngram_join,
+    packing,
+    piece_sampling,
+    quality_rules,
+    sequence_files,
+    sharding,
+)
 from matchcast.session import fresh_output_dir
 from matchcast.sources.tables import read_table
 
@@ -76,3 +86,10 @@ def sampled_segmentations(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's group of near copies, exactly as far as links reach."""
     return ngram_join.near_copies(read_table(spark, tables_dir, "documents"))
+
+
+def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five nearest embeddings of every fiftieth one, searched for among all."""
+    table = read_table(spark, tables_dir, "embeddings")
+    index = neighbour_search.index_vectors(table, most_nearest=5)
+    return neighbour_search.nearest_vectors(index, table.where("vec_id % 50 = 0"), nearest=5)
