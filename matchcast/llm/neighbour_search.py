@@ -156,10 +156,8 @@ def nearest_vectors(index: DataFrame, queries: DataFrame, nearest: int, beam: in
             some = part.slice(a, step)
             wanted = _matrix([some], "embedding")
             found, _, _ = beam_search(directions, edges, _directions(wanted), beam)
-            scores = np.where(found >= 0, cosines(wanted, vectors[found]), -np.inf)
-            best = np.argsort(-scores, axis=1, kind="stable")[:, : nearest + 1]
-            row, at = np.nonzero(np.take_along_axis(found, best, 1) >= 0)
-            node, score = found[row, best[row, at]], scores[row, best[row, at]]
+            row, at = np.nonzero(found >= 0)
+            node, score = found[row, at], cosines(wanted, vectors[found])[row, at]
             copies = starts[node + 1] - starts[node]
             row, score = np.repeat(row, copies), np.repeat(score, copies)
             place = np.arange(copies.sum()) - np.repeat(np.cumsum(copies) - copies, copies) + np.repeat(starts[node], copies)
