@@ -48,6 +48,12 @@ def fresh_output_dir(spark: SparkSession, name: str) -> str:
     return f"{output_root(spark)}/{name}/{run}"
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    there = jvm.org.apache.hadoop.fs.Path(path)
+    return there.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(there)
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` as Parquet in the shared checkpoint folder and read it back.
 

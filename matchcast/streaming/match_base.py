@@ -31,6 +31,7 @@ from pyspark.sql.types import StructType
 
 from matchcast.functions import season_of
 from matchcast.operators.clean import CLEAN_COLUMNS, MATCH_KEY, coded_rows, reduce_to_matches
+from matchcast.session import path_exists
 
 # Load time first: struct comparison then picks by (loaded_at, record_id).
 STORED_COLUMNS = ("loaded_at", "record_id", "league", "match_date", "home_team", "away_team",
@@ -53,13 +54,6 @@ def _in_parts(df: DataFrame) -> DataFrame:
     return placed.repartition(*PART)
 
 
-def _path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
-
-
 def read_match_base(spark: SparkSession, table_dir: str, season: int | None = None) -> DataFrame:
     """The clean match table, or one season of it, from stored rows (first loaded per key wins)."""
     rows = spark.read.parquet(f"{table_dir}/rows")
@@ -112,7 +106,7 @@ def stream_match_base(
 
 
 def _latest_manifest(spark: SparkSession, table_dir: str) -> tuple[int, DataFrame | None]:
-    if not _path_exists(spark, f"{table_dir}/manifest"):
+    if not path_exists(spark, f"{table_dir}/manifest"):
         return 0, None
     manifests = spark.read.parquet(f"{table_dir}/manifest")
     latest = manifests.agg(F.max("version")).first()[0]
