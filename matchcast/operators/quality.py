@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from matchcast.functions import round_half_even
 from matchcast.operators.clean import canonicalize_columns, coded_rows
+from matchcast.operators.ranks import number_within
 from matchcast.session import sized_broadcast
 
 
@@ -60,25 +61,9 @@ def outcome_shares(clean: DataFrame) -> DataFrame:
 
 
 def assign_match_ids(clean: DataFrame) -> DataFrame:
-    """Number each league's matches from 0 by (date, home, away).
-
-    The position is the running total of earlier days' match counts plus the
-    row number within the day, so no task ever sorts a whole league.
-    """
-    per_day = clean.groupBy("league", "match_date").agg(F.count(F.lit(1)).alias("__n"))
-    before = F.sum("__n").over(
-        Window.partitionBy("league").orderBy("match_date").rowsBetween(Window.unboundedPreceding, -1)
-    )
-    offsets = per_day.select("league", "match_date", F.coalesce(before, F.lit(0)).alias("__off"))
-    in_day = F.row_number().over(
-        Window.partitionBy("league", "match_date").orderBy("home_team", "away_team")
-    )
-    return (
-        clean.select("league", "match_id", "match_date", "home_team", "away_team")
-        .withColumn("__i", in_day)
-        .join(offsets, ["league", "match_date"])
-        .select("league", "match_id", (F.col("__off") + F.col("__i") - 1).cast("long").alias("mid"))
-    )
+    """Number each league's matches from 0 by (date, home, away); no task sorts a whole league."""
+    matches = clean.select("league", "match_id", "match_date", "home_team", "away_team")
+    return number_within(matches, ["league"], ["match_date", "home_team", "away_team"], "mid").select("league", "match_id", "mid")
 
 
 def distinct_teams(clean: DataFrame) -> DataFrame:

@@ -30,6 +30,7 @@ from pyspark.sql.types import (
 
 from matchcast.functions import season_of
 from matchcast.operators.components import connected_components
+from matchcast.operators.ranks import number_within
 
 # Rating constants: starting rating, update factor and home advantage in points.
 START_RATING = 1500.0
@@ -169,8 +170,8 @@ def final_ratings(history: DataFrame) -> DataFrame:
         F.count(F.when(F.col("rated"), 1)).cast("long").alias("n_rated"),
         F.max("match_date").alias("last_date"),
     )
-    rank = F.row_number().over(Window.partitionBy("league").orderBy(F.desc("rating"), "team"))
-    return per_team.withColumn("rank", rank.cast("int"))
+    ranked = number_within(per_team, ["league"], [F.desc("rating"), "team"], "rank")
+    return ranked.withColumn("rank", (F.col("rank") + 1).cast("int"))
 
 
 def season_snapshots(history: DataFrame) -> DataFrame:

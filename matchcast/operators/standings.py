@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchcast.operators.features import to_team_rows
+from matchcast.operators.ranks import number_within
 
 
 def decided(clean: DataFrame) -> DataFrame:
@@ -13,10 +14,10 @@ def decided(clean: DataFrame) -> DataFrame:
     return clean.where(F.col("home_goals").isNotNull() & F.col("away_goals").isNotNull())
 
 
-def rank_by_points(df: DataFrame, partition: list[str], points: str = "points") -> DataFrame:
-    """Ranks 1..n per partition by points descending, then team; no shared ranks."""
-    w = Window.partitionBy(*partition).orderBy(F.desc(points), F.col("team"))
-    return df.withColumn("rank", F.row_number().over(w).cast("int"))
+def rank_by_points(df: DataFrame, group: list[str], points: str = "points") -> DataFrame:
+    """Ranks 1..n per group by points descending, then team; no shared ranks."""
+    ranked = number_within(df, group, [F.desc(points), "team"], "rank")
+    return ranked.withColumn("rank", (F.col("rank") + 1).cast("int"))
 
 
 def season_standings(clean: DataFrame) -> DataFrame:

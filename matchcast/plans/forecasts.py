@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
+from matchcast.functions import season_of
 from matchcast.operators import forecasts as FC
+from matchcast.operators import prices as PR
 from matchcast.operators import scenarios as SC
 from matchcast.plans.history import clean_matches
-from matchcast.session import fresh_output_dir
+from matchcast.session import cut_lineage, fresh_output_dir
 from matchcast.sources.tables import read_table, write_parquet_table
 
 
@@ -85,3 +89,25 @@ def project_season_table(
     summary = SC.summarize_standings(SC.scenario_standings(fixtures, n_sims))
     write_parquet_table(summary, f"{out}/scenario_summary")
     return spark.read.parquet(f"{out}/scenario_summary")
+
+
+def project_remaining_season(
+    spark: SparkSession,
+    tables_dir: str,
+    out_dir: str | None = None,
+    n_sims: int = SC.N_SIMS,
+    season: int = 2025,
+    as_of: dt.date = dt.date(2025, 1, 1),
+) -> DataFrame:
+    """Publish a season's projected tables as of a day in it: points won so far plus scenarios of the rest."""
+    out = out_dir or fresh_output_dir(spark, "project_remaining_season")
+    in_season = _forecasts(spark, tables_dir).where(season_of("match_date") == season)
+    fixtures = cut_lineage(SC.season_as_of(in_season, clean_matches(spark, tables_dir), as_of))
+    write_parquet_table(SC.project_remaining_season(fixtures, n_sims), f"{out}/projection")
+    return spark.read.parquet(f"{out}/projection")
+
+
+def rank_value_bets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Upcoming bets whose best current price pays more than the forecast warrants, ranked in each league."""
+    quotes = PR.quotes_before_match_day(read_table(spark, tables_dir, "fixture_odds"), read_table(spark, tables_dir, "team_aliases"))
+    return PR.value_bets(PR.best_prices(PR.current_quotes(quotes)), upcoming(spark, tables_dir))

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from matchcast.operators import aliases as AL
 from matchcast.operators import clean as C
 from matchcast.operators import features as FE
 from matchcast.operators import quality as Q
@@ -121,6 +122,11 @@ def unknown_team_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Q.unknown_team_names(_results(spark, tables_dir), _aliases(spark, tables_dir))
 
 
+def propose_aliases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A canonical club for every unknown spelling, where one is near enough."""
+    return AL.propose_aliases(_results(spark, tables_dir), _aliases(spark, tables_dir))
+
+
 def conflicting_results(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Q.conflicting_results(_results(spark, tables_dir), _aliases(spark, tables_dir))
 

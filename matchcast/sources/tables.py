@@ -1,9 +1,8 @@
-"""Readers and writers for the project's Parquet and CSV tables."""
+"""Readers and writers for the project's Parquet tables."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 TABLES = (
     "match_results",
@@ -12,6 +11,7 @@ TABLES = (
     "team_aliases",
     "season_rosters",
     "fixture_forecasts",
+    "fixture_odds",
 )
 
 
@@ -25,17 +25,6 @@ def read_parquet_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def read_csv_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read a stage table written as CSV with a header, using an explicit schema."""
-    return (
-        spark.read.schema(schema)
-        .option("header", True)
-        .option("mode", "FAILFAST")
-        .option("dateFormat", "yyyy-MM-dd")
-        .csv(path)
-    )
-
-
 def write_parquet_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> str:
     """Write a table as Parquet into a new folder, optionally partitioned."""
     writer = df.write.mode("errorifexists")
@@ -43,10 +32,3 @@ def write_parquet_table(df: DataFrame, path: str, partition_by: tuple[str, ...]
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return path
-
-
-def write_csv_table(df: DataFrame, path: str, single_file: bool = False) -> str:
-    """Write a table as CSV with a header.  ``single_file`` is for small reports."""
-    out = df.coalesce(1) if single_file else df
-    out.write.mode("errorifexists").option("header", True).csv(path)
-    return path

@@ -1,11 +1,12 @@
 """Ingest raw result files as they arrive, each judged and parsed once.
 
 New archive entries are read as a stream; each micro-batch parses its files
-from their whole content, publishes their verdicts and appends the match
-rows of admitted files.  The stacked table keeps, of rows equal in every
-match column, the one with the smallest (file_path, line_no), so the result
-does not depend on how arrivals were batched, and a replayed batch adds
-nothing new.
+from their whole content, publishes their verdicts and merges the match rows of
+admitted files into the stacked table.  Of rows equal in every match column, the
+table keeps the one with the smallest (file_path, line_no), so the result does
+not depend on how arrivals were batched, and a replayed batch adds nothing new.
+Equal rows share a hash bucket; a batch rewrites only the buckets it falls into,
+and reading reduces nothing.
 """
 
 from __future__ import annotations
@@ -14,25 +15,32 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from matchcast.session import cut_lineage
 from matchcast.sources import files as RF
+from matchcast.streaming.parts import merge_parts, read_parts
+
+
+#: Parts of the stacked table; a merge rewrites those that its rows fall into.
+BUCKETS = 64
+
+
+def _in_buckets(rows: DataFrame) -> DataFrame:
+    bucket = F.pmod(F.xxhash64(*RF.MATCH_ROW_COLUMNS), F.lit(BUCKETS)).cast("int")
+    return rows.withColumn("bucket", bucket).repartition("bucket")
 
 
 def ingest_batch(batch: DataFrame, out_dir: str) -> None:
     files = batch.where(F.col("file_path").endswith(".csv"))
-    rows = RF.parse_result_rows(files)
-    verdicts = RF.admit_files(files, rows)
+    rows = cut_lineage(RF.parse_result_rows(files))
+    verdicts = cut_lineage(RF.admit_files(files, rows))
     verdicts.write.mode("append").parquet(f"{out_dir}/verdicts")
-    candidates = RF.harmonize_layouts(rows).join(
-        verdicts.where(F.col("admitted")).select("file_path"), "file_path", "left_semi"
-    )
-    candidates.write.mode("append").parquet(f"{out_dir}/candidates")
+    stacked = RF.stack_admitted(RF.harmonize_layouts(rows), verdicts)
+    merge_parts(cut_lineage(stacked), ("bucket",), _in_buckets, RF.first_of_equal_rows, f"{out_dir}/matches")
 
 
 def read_ingested(spark: SparkSession, out_dir: str) -> DataFrame:
     """The stacked match rows of all files ingested so far."""
-    candidates = spark.read.parquet(f"{out_dir}/candidates")
-    verdicts = spark.read.parquet(f"{out_dir}/verdicts").dropDuplicates(["file_path"])
-    return RF.stack_admitted(candidates, verdicts)
+    return read_parts(spark, f"{out_dir}/matches")
 
 
 def incremental_file_ingest(

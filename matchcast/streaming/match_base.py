@@ -10,11 +10,8 @@ Two ways to keep the table current as delivered rows arrive:
   (written, but not yet committed to the checkpoint) can change the table.
 
 * :func:`upsert_match_base` merges batches so that the latest loaded row per
-  key wins.  A merge rewrites only the parts of the table that a batch
-  touches, into a new version folder, and then publishes a new manifest naming
-  each part's current folder.  Readers follow the newest complete manifest, so
-  a failed merge leaves the previous version intact and re-merging a batch
-  changes nothing.
+  key wins.  A merge rewrites only the parts of the table that a batch touches
+  (see ``parts``), and merging a batch again changes nothing.
 
 Both tables are stored in parts by season and a hash of the match, which a
 match's key fixes.  A busy league therefore spreads over all parts of a season,
@@ -23,15 +20,13 @@ and readers of one season skip the others.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from matchcast.functions import season_of
 from matchcast.operators.clean import CLEAN_COLUMNS, MATCH_KEY, coded_rows, reduce_to_matches
-from matchcast.session import path_exists
+from matchcast.streaming.parts import merge_parts, read_parts
 
 # Load time first: struct comparison then picks by (loaded_at, record_id).
 STORED_COLUMNS = ("loaded_at", "record_id", "league", "match_date", "home_team", "away_team",
@@ -105,53 +100,18 @@ def stream_match_base(
     return read_match_base(spark, table_dir)
 
 
-def _latest_manifest(spark: SparkSession, table_dir: str) -> tuple[int, DataFrame | None]:
-    if not path_exists(spark, f"{table_dir}/manifest"):
-        return 0, None
-    manifests = spark.read.parquet(f"{table_dir}/manifest")
-    latest = manifests.agg(F.max("version")).first()[0]
-    if latest is None:
-        return 0, None
-    return latest, manifests.where(F.col("version") == latest)
+def _latest_loaded(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*MATCH_KEY).agg(F.max(F.struct(*STORED_COLUMNS)).alias("r")).select("r.*")
 
 
 def read_upserted(spark: SparkSession, table_dir: str) -> DataFrame:
     """The merged match table at its newest published version."""
-    version, manifest = _latest_manifest(spark, table_dir)
-    if manifest is None:
-        raise ValueError(f"no merged version under {table_dir}")
-    paths = [r["path"] for r in manifest.select("path").collect()]
-    rows = spark.read.parquet(*paths)
-    return reduce_to_matches(_stored(rows), latest=True).select(*CLEAN_COLUMNS)
-
+    return reduce_to_matches(_stored(read_parts(spark, table_dir)), latest=True).select(*CLEAN_COLUMNS)
 
-def upsert_batch(batch: DataFrame, aliases: DataFrame, table_dir: str) -> int:
-    """Merge one batch of delivered rows: the latest loaded row per key wins.
 
-    Only parts with a match of the batch are rewritten.  Their list has at most
-    ``BUCKETS`` entries a season.  Returns the new version.
-    """
-    spark = batch.sparkSession
-    coded = _in_parts(_stored(coded_rows(batch, aliases)))
-    version, manifest = _latest_manifest(spark, table_dir)
-    touched = {tuple(r) for r in coded.select(*PART).distinct().collect()}
-    if not touched:
-        return version
-    new_version = version + 1
-    folder = f"{table_dir}/data/v={new_version}-{uuid.uuid4().hex[:8]}"
-    paths = {} if manifest is None else {(r["stored_season"], r["bucket"]): r["path"] for r in manifest.collect()}
-    merged = _stored(coded)
-    outdated = [path for part, path in paths.items() if part in touched]
-    if outdated:
-        merged = _stored(spark.read.parquet(*outdated)).unionByName(merged)
-    latest = merged.groupBy(*MATCH_KEY).agg(F.max(F.struct(*STORED_COLUMNS)).alias("r")).select("r.*")
-    _in_parts(latest).write.partitionBy(*PART).parquet(folder)
-    paths |= {(season, bucket): f"{folder}/stored_season={season}/bucket={bucket}" for season, bucket in touched}
-    entries = [(new_version, *part, path) for part, path in paths.items()]
-    spark.createDataFrame(entries, "version INT, stored_season INT, bucket INT, path STRING").coalesce(1).write.mode(
-        "append"
-    ).parquet(f"{table_dir}/manifest")
-    return new_version
+def upsert_batch(batch: DataFrame, aliases: DataFrame, table_dir: str) -> None:
+    """Merge one batch of delivered rows: the latest loaded row per key wins."""
+    merge_parts(_stored(coded_rows(batch, aliases)), PART, _in_parts, _latest_loaded, table_dir)
 
 
 def upsert_match_base(
