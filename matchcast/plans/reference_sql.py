@@ -613,7 +613,78 @@ SELECT league, season, match_date, home_team, away_team, forecast_id, p_home, p_
                                ORDER BY best DESC, match_date, home_team, away_team) AS INTEGER) AS value_rank
 FROM picked"""
 
+_PRICE_CTES = """
+amap AS (SELECT alias, any_value(canonical) AS canonical FROM team_aliases GROUP BY alias),
+quotes AS (
+  SELECT q.quote_id, q.quoted_at, q.league, q.match_date, coalesce(ah.canonical, q.home_team) AS home_team,
+         coalesce(aa.canonical, q.away_team) AS away_team, q.bookmaker, q.odds_home, q.odds_draw, q.odds_away
+  FROM fixture_odds q
+  LEFT JOIN amap ah ON q.home_team = ah.alias
+  LEFT JOIN amap aa ON q.away_team = aa.alias
+  WHERE epoch_us(q.quoted_at) < epoch_us(CAST(q.match_date AS TIMESTAMP))),
+current AS (
+  SELECT * FROM quotes
+  QUALIFY row_number() OVER (PARTITION BY league, match_date, home_team, away_team, bookmaker
+                             ORDER BY quoted_at DESC, quote_id DESC) = 1),
+offers AS (
+  SELECT league, match_date, home_team, away_team, bookmaker, unnest(['H', 'D', 'A']) AS outcome,
+         unnest([odds_home, odds_draw, odds_away]) AS price
+  FROM current),
+prices AS (
+  SELECT league, match_date, home_team, away_team, outcome, max(price) AS price,
+         arg_min(bookmaker, (-price, bookmaker)) AS bookmaker, count(*) AS n_bookmakers
+  FROM offers
+  WHERE price > 1 AND isfinite(price)
+  GROUP BY league, match_date, home_team, away_team, outcome)"""
+
+LIVE_BEST_PRICES = _with(_PRICE_CTES) + "SELECT * FROM prices"
+
+RANK_VALUE_BETS = _with(_PRICE_CTES, _UPCOMING) + """,
+chances AS (
+  SELECT league, match_date, home_team, away_team, unnest(['H', 'D', 'A']) AS outcome,
+         unnest([p_home, p_draw, p_away]) AS probability
+  FROM usable),
+bets AS (
+  SELECT league, match_date, home_team, away_team, outcome, bookmaker, price, probability,
+         round_even((probability * price - 1) * 1000000, 0) / 1000000 AS expected_return
+  FROM prices JOIN chances USING (league, match_date, home_team, away_team, outcome))
+SELECT *, CAST(row_number() OVER (PARTITION BY league ORDER BY expected_return DESC, match_date, home_team, away_team,
+                                  outcome) AS INTEGER) AS rank
+FROM bets WHERE expected_return > 0"""
+
+PROPOSE_ALIASES = """
+WITH used AS (
+  SELECT league, home_team AS name FROM match_results WHERE home_team IS NOT NULL
+  UNION ALL SELECT league, away_team FROM match_results WHERE away_team IS NOT NULL),
+unknown AS (
+  SELECT league, name AS spelling, count(*) AS n_rows FROM used
+  WHERE name NOT IN (SELECT alias FROM team_aliases UNION SELECT canonical FROM team_aliases)
+  GROUP BY league, name),
+candidates AS (
+  SELECT league, canonical FROM used JOIN team_aliases ON name = alias
+  UNION SELECT league, name FROM used WHERE name IN (SELECT canonical FROM team_aliases)),
+both_names AS (
+  SELECT league, spelling AS name FROM unknown UNION SELECT league, canonical FROM candidates),
+plain AS (
+  SELECT league, name, regexp_replace(regexp_replace(
+           trim(regexp_replace(lower(name), '[ \\t\\n\\x0B\\f\\r]+', ' ', 'g')), '^fc ', ''), ' fc$', '') AS own
+  FROM both_names),
+pairs AS (
+  SELECT u.league, u.spelling, c.canonical, levenshtein(a.own, b.own) AS distance
+  FROM unknown u JOIN candidates c USING (league)
+  JOIN plain a ON a.league = u.league AND a.name = u.spelling
+  JOIN plain b ON b.league = c.league AND b.name = c.canonical),
+nearest AS (
+  SELECT league, spelling, distance, min(canonical) AS canonical, count(*) AS n FROM pairs
+  WHERE distance <= 5
+  GROUP BY league, spelling, distance
+  QUALIFY row_number() OVER (PARTITION BY league, spelling ORDER BY distance) = 1)
+SELECT league, spelling, CASE WHEN n = 1 THEN canonical END AS canonical, CAST(distance AS INTEGER) AS distance, n_rows
+FROM unknown LEFT JOIN nearest USING (league, spelling)"""
+
 REFERENCE_SQL = {
+    "rank_value_bets": RANK_VALUE_BETS,
+    "propose_aliases": PROPOSE_ALIASES,
     "fixture_congestion": FIXTURE_CONGESTION,
     "market_vs_model_gap": MARKET_VS_MODEL_GAP,
     "clean_match_base": CLEAN_MATCH_BASE,
