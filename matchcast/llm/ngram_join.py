@@ -8,10 +8,13 @@ left out: then it bears one difference and stands for two segments.  Sets of
 similar size share one layout of segments, which is chosen by cost.
 
 Less similar sets would need so many segments that most are nearly empty.  They
-are looked up by their lowest shingles instead: of these, each set has one more
+are looked up by their rarest shingles instead: of these, each set has one more
 than it can have shingles that the other lacks, so two linked sets share one.
+Any order of shingles that holds for all sets finds every link.  Rarity is read
+from a table of counts of fixed size, in which some shingles share a cell; this
+keeps passages that many documents share from bringing those together.
 
-Sets that agree in a segment or low shingle form a bucket, and large groups of copies form
+Sets that agree in a segment or rare shingle form a bucket, and large groups of copies form
 large buckets.  No bucket is expanded into pairs.  Its most typical member
 becomes the pivot, and each member is compared with the pivot only.  That
 comparison also yields the shingles in which a member differs from the pivot.
@@ -47,7 +50,7 @@ SHINGLE = 3
 PERCENT = 90
 #: Sizes in one band differ by at most this factor.
 BAND_RATIO = 1.5
-#: Segments are used from this similarity on, low shingles below it.
+#: Segments are used from this similarity on, rare shingles below it.
 LEAST_SEGMENT_PERCENT = 90
 #: Cost of a false meeting of two sets in a bucket, in index rows.
 MEETING_COST = 20.0
@@ -56,6 +59,10 @@ STAR_ROWS = 500
 FILTER_BITS = 1 << 25
 
 
+#: Cells of the table of shingle counts, as a power of two, and cells in one row of it.
+COUNT_BITS, COUNTS_AT_ONCE = 22, 1 << 16
+
+
 class Layout(NamedTuple):
     """How sets of up to ``largest`` shingles are cut: the first ``loose`` segments bear one difference."""
 
@@ -136,13 +143,54 @@ def segment_keys(sets: Words, layouts: list[Layout], percent: int = PERCENT) ->
     return np.concatenate(keys), np.concatenate(rows)
 
 
-def low_shingle_keys(sets: Words, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Index rows ``(key, row)`` of each set: its lowest shingles, one of which any linked set has among its own."""
+def _cells(shingles: np.ndarray) -> np.ndarray:
+    return (mix(shingles) >> np.uint64(64 - COUNT_BITS)).astype(np.int64)
+
+
+def rare_shingle_keys(sets: Words, percent: int, common: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Index rows ``(key, row)`` of each set: its rarest shingles, one of which any linked set has among its own.
+
+    ``common`` grades the cells of :func:`_cells`; shingles of one grade are ordered by hash.
+    """
     sizes = np.diff(sets.offsets)
     wanted = sizes * (100 - percent) // 100 + 1
     row = rows_of(sets.offsets)
-    low = np.arange(len(row)) - sets.offsets[row] < wanted[row]
-    return sets.hashes[low], row[low]
+    # Hashes ascend within each set already.
+    order = np.lexsort((common[_cells(sets.hashes)], row))
+    rare = np.arange(len(row)) - sets.offsets[row] < wanted[row]
+    return sets.hashes[order[rare]], row[rare]
+
+
+def shingle_grades(docs: DataFrame, width: int) -> np.ndarray:
+    """How common the shingles in each cell are: the binary logarithm of their number in all of ``docs``.
+
+    A task counts up to 255 in a cell.  The result has a fixed size of a few megabytes.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(1 << COUNT_BITS, np.uint32)
+        for batch in batches:
+            for a, b in batches_by_size(batch.column("text")):
+                sets = shingle_sets(batch.column("text").slice(a, b - a), width)
+                np.add.at(counts, _cells(sets.hashes), 1)
+        for k, part in enumerate(np.minimum(counts, 255).astype(np.uint8).reshape(-1, COUNTS_AT_ONCE)):
+            if part.any():
+                yield pa.RecordBatch.from_pydict({"part": [k], "counts": [part.tobytes()]})
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for k, counts in zip(*(column.to_pylist() for column in batch.columns)):
+                sums[k] = sums.get(k, 0) + np.frombuffer(counts, np.uint8).astype(np.int64)
+        for k, total in sums.items():
+            yield pa.RecordBatch.from_pydict({"part": [k], "counts": [np.log2(total + 1).astype(np.uint8).tobytes()]})
+
+    counted = _texts(docs).mapInArrow(tidily(count), "part long, counts binary")
+    parts = counted.repartition("part").mapInArrow(add, "part long, counts binary").collect()
+    grades = np.zeros(((1 << COUNT_BITS) // COUNTS_AT_ONCE, COUNTS_AT_ONCE), np.uint8)
+    for part in parts:
+        grades[part["part"]] = np.frombuffer(part["counts"], np.uint8)
+    return grades.ravel()
 
 
 def _set_ids(sets: Words) -> np.ndarray:
@@ -180,13 +228,15 @@ def _layouts(sizes: DataFrame, percent: int) -> list[Layout]:
 
 
 def _index(docs: DataFrame, layouts: list[Layout] | None, width: int, percent: int) -> DataFrame:
-    """``(key, set_id)`` for every segment of every set, or without ``layouts`` for its low shingles."""
+    """``(key, set_id)`` for every segment of every set, or without ``layouts`` for its rare shingles."""
+    # A few megabytes, whatever the size of ``docs``.
+    grades = None if layouts else docs.sparkSession.sparkContext.broadcast(shingle_grades(docs, width))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for a, b in batches_by_size(batch.column("text")):
                 sets = shingle_sets(batch.column("text").slice(a, b - a), width)
-                keys, rows = segment_keys(sets, layouts, percent) if layouts else low_shingle_keys(sets, percent)
+                keys, rows = segment_keys(sets, layouts, percent) if layouts else rare_shingle_keys(sets, percent, grades.value)
                 yield pa.RecordBatch.from_pydict({"key": keys.view(np.int64), "set_id": _set_ids(sets)[rows]})
 
     return _texts(docs).mapInArrow(tidily(read), "key long, set_id long")
