@@ -55,6 +55,8 @@ LEAST_SEGMENT_PERCENT = 90
 #: Cost of a false meeting of two sets in a bucket, in index rows.
 MEETING_COST = 20.0
 STAR_ROWS = 500
+#: In buckets of more members, so many of those nearest to the pivot serve as further pivots.
+MORE_PIVOTS = 8
 #: Bits of the filter that keeps texts without a candidate from being shuffled.
 FILTER_BITS = 1 << 25
 
@@ -342,6 +344,56 @@ def _compare(
     return sorted_stars.mapInArrow(tidily(compare), _COMPARED)
 
 
+def _labels(links: DataFrame) -> DataFrame:
+    """``(set_id, component)`` for every set that ``links`` name."""
+    return cut_lineage(connected_components(links).withColumnRenamed("node", "set_id"))
+
+
+def _links(compared: DataFrame) -> DataFrame:
+    return compared.where("linked").select(F.col("pivot").alias("src"), F.col("set_id").alias("dst"))
+
+
+def _chained(labels: DataFrame) -> DataFrame:
+    """Links that keep the components of ``labels`` together."""
+    return labels.select(F.col("component").alias("src"), F.col("set_id").alias("dst"))
+
+
+def _open_crowds(compared: DataFrame, labels: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Buckets of many members that lie in several components: their members, and those nearest to the pivot.
+
+    ``(pivot, set_id, apart, component)`` and ``(pivot, next, there)``.  A crowd's pivot is a member of it, too.
+    """
+    around = compared.select("pivot", "set_id", "apart").join(labels, "set_id", "left").select(
+        "pivot", "set_id", "apart", F.coalesce("component", "set_id").alias("component")
+    )
+    own = labels.select(F.col("set_id").alias("pivot"), F.col("component").alias("own"))
+    crowds = around.join(own, "pivot", "left").groupBy("pivot").agg(
+        F.count("*").alias("n"), F.max(F.col("component") != F.coalesce("own", "pivot")).alias("open")
+    )
+    members = cut_lineage(around.join(crowds.where((F.col("n") > MORE_PIVOTS) & F.col("open")).select("pivot"), "pivot"))
+    nearest = F.row_number().over(Window.partitionBy("pivot").orderBy("apart", "set_id"))
+    near = members.withColumn("place", nearest).where(F.col("place") <= MORE_PIVOTS)
+    return members, cut_lineage(near.select("pivot", F.col("set_id").alias("next"), F.col("component").alias("there")))
+
+
+def _centres(near: DataFrame, tried: DataFrame) -> DataFrame:
+    """``(pivot, centre)``: of a crowd's ``near`` members, the one that differs least from those compared with it.
+
+    What sets a pivot apart from all others is a difference that any two members
+    share.  Around a typical member, few pairs share one by chance.
+    """
+    typical = tried.groupBy(F.col("pivot").alias("next")).agg(F.avg("apart").alias("mean"))
+    best = near.join(typical, "next").groupBy("pivot").agg(F.min(F.struct("mean", "next")).alias("best"))
+    return cut_lineage(best.select("pivot", F.col("best.next").alias("centre")))
+
+
+def _around_centres(members: DataFrame, centres: DataFrame) -> DataFrame:
+    """``(pivot, set_id)``: every crowd with its old pivot, around its centre."""
+    crowd = members.select("pivot", "set_id").unionByName(centres.select("pivot", F.col("pivot").alias("set_id")))
+    placed = crowd.join(centres, "pivot").where("set_id != centre")
+    return placed.select(F.col("centre").alias("pivot"), "set_id").distinct()
+
+
 def _missing_pairs(compared: DataFrame, labels: DataFrame, percent: int) -> DataFrame:
     """Pairs around one pivot that may be linked and aren't yet in one component.
 
@@ -394,13 +446,20 @@ def near_copies(docs: DataFrame, width: int = SHINGLE, percent: int = PERCENT) -
     firsts = firsts.select("set_id", "doc_id")
     stars = cut_lineage(_stars(_index(docs, layouts, width, percent)))
     compared = cut_lineage(_compare(stars, docs, firsts, width, percent, keep_differences=True))
-    links = compared.where("linked").select(F.col("pivot").alias("src"), F.col("set_id").alias("dst"))
-    labels = cut_lineage(connected_components(links).withColumnRenamed("node", "set_id"))
-    missing = cut_lineage(_missing_pairs(compared, labels, percent))
-    more = _compare(missing, docs, firsts, width, percent, keep_differences=False).where("linked")
-    between = more.select(F.col("pivot").alias("src"), F.col("set_id").alias("dst"))
-    chained = labels.select(F.col("component").alias("src"), F.col("set_id").alias("dst"))
-    labels = connected_components(between.unionByName(chained)).withColumnRenamed("node", "set_id")
+    labels = _labels(_links(compared))
+
+    def compare(pairs: DataFrame, keep_differences: bool) -> DataFrame:
+        return cut_lineage(_compare(cut_lineage(pairs), docs, firsts, width, percent, keep_differences))
+
+    # Crowds are compared with a few more members and then around the most typical of these.
+    members, near = _open_crowds(compared, labels)
+    tried = compare(members.join(near, "pivot").where("set_id != next").select(F.col("next").alias("pivot"), "set_id").distinct(), False)
+    centres = _centres(near, tried)
+    centred = compare(_around_centres(members, centres), True)
+    labels = _labels(_links(tried).unionByName(_links(centred)).unionByName(_chained(labels)))
+    others = compared.join(centres, "pivot", "left_anti").select(*centred.columns)
+    more = compare(_missing_pairs(others.unionByName(centred), labels, percent), False)
+    labels = _labels(_links(more).unionByName(_chained(labels)))
 
     placed = sets.join(labels, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
     named = firsts.join(labels, "set_id").groupBy("component").agg(F.min("doc_id").alias("smallest"))

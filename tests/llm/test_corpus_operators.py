@@ -272,3 +272,30 @@ def test_pipeline_keeps_columns_and_packs_the_rest(spark):
         docs = kept
     packed = corpus_pipeline.run(spark, tables)
     assert packed.select("doc_id").distinct().count() == docs.count()
+
+
+@pytest.mark.parametrize("width, percent", [(3, 90), (5, 80)])
+def test_crowds_of_barely_linked_copies(spark, width, percent):
+    """One long passage with more or fewer changes: many members of a bucket lie just outside its pivot's reach."""
+    rng = random.Random(11)
+    base = rng.choices(_VOCABULARY, k=150)
+    texts = []
+    for k in range(120):
+        words = list(base)
+        for at in rng.sample(range(150), k % 9):
+            words[at] = f"changed{rng.randrange(40)}"
+        texts.append(" ".join(words))
+    got = ngram_join.near_copies(spark.createDataFrame(enumerate(texts), "doc_id long, text string"), width, percent).collect()
+
+    def shingles(text):
+        words = text.split()
+        return {tuple(words[i : i + width]) for i in range(len(words) - width + 1)}
+
+    sets, label = [shingles(t) for t in texts], list(range(len(texts)))
+    for x in range(len(sets)):
+        for y in range(x):
+            if 100 * len(sets[x] & sets[y]) >= percent * len(sets[x] | sets[y]):
+                low, high = sorted((label[x], label[y]))
+                label = [low if own == high else own for own in label]
+    assert len(set(label)) > 1
+    assert {r.doc_id: r.component_id for r in got} == dict(enumerate(label))
