@@ -451,14 +451,18 @@ def near_copies(docs: DataFrame, width: int = SHINGLE, percent: int = PERCENT) -
     def compare(pairs: DataFrame, keep_differences: bool) -> DataFrame:
         return cut_lineage(_compare(cut_lineage(pairs), docs, firsts, width, percent, keep_differences))
 
-    # Crowds are compared with a few more members and then around the most typical of these.
-    members, near = _open_crowds(compared, labels)
-    tried = compare(members.join(near, "pivot").where("set_id != next").select(F.col("next").alias("pivot"), "set_id").distinct(), False)
-    centres = _centres(near, tried)
-    centred = compare(_around_centres(members, centres), True)
-    labels = _labels(_links(tried).unionByName(_links(centred)).unionByName(_chained(labels)))
-    others = compared.join(centres, "pivot", "left_anti").select(*centred.columns)
-    more = compare(_missing_pairs(others.unionByName(centred), labels, percent), False)
+    if layouts is None:
+        # Rare shingles gather crowds around chance pivots: these are compared with a few more
+        # members and then around the most typical one.  Sets that share a segment are alike
+        # already, and have so many pivots that this would cost more than it saves.
+        members, near = _open_crowds(compared, labels)
+        pairs = members.join(near, "pivot").where("set_id != next").select(F.col("next").alias("pivot"), "set_id")
+        tried = compare(pairs.distinct(), False)
+        centres = _centres(near, tried)
+        centred = compare(_around_centres(members, centres), True)
+        labels = _labels(_links(tried).unionByName(_links(centred)).unionByName(_chained(labels)))
+        compared = compared.join(centres, "pivot", "left_anti").select(*centred.columns).unionByName(centred)
+    more = compare(_missing_pairs(compared, labels, percent), False)
     labels = _labels(_links(more).unionByName(_chained(labels)))
 
     placed = sets.join(labels, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
