@@ -141,9 +141,14 @@ def add_season_calendar(df: DataFrame, date_col: str = "match_date") -> DataFram
     )
 
 
-def coded_rows(match_results: DataFrame, aliases: DataFrame) -> DataFrame:
-    """Delivered rows with canonical names and a result code, incomplete rows dropped."""
-    cols = ("record_id", "loaded_at", *MATCH_COLUMNS)
+def coded_rows(
+    match_results: DataFrame, aliases: DataFrame, origin: tuple[str, ...] = ("record_id", "loaded_at")
+) -> DataFrame:
+    """Delivered rows with canonical names and a result code, incomplete rows dropped.
+
+    ``origin`` names the columns that say where a row came from.
+    """
+    cols = (*origin, *MATCH_COLUMNS)
     canon = canonicalize_columns(match_results.select(*cols), aliases)
     return canon.withColumn("result", result_code("result")).where(
         F.col("match_date").isNotNull()
@@ -153,8 +158,11 @@ def coded_rows(match_results: DataFrame, aliases: DataFrame) -> DataFrame:
     )
 
 
-def reduce_to_matches(coded: DataFrame, latest: bool = False) -> DataFrame:
-    """One clean match per key from coded rows: first (or latest) loaded row wins."""
+def reduce_to_matches(coded: DataFrame, latest: bool = False, keep: tuple[str, ...] = ()) -> DataFrame:
+    """One clean match per key from coded rows: first (or latest) loaded row wins.
+
+    ``keep`` may name ``loaded_at``, to get the winning row's load time as well.
+    """
     payload = ("home_goals", "away_goals", "result", "odds_home", "odds_draw", "odds_away")
     picked = coded.groupBy(*MATCH_KEY).agg(first_loaded(MATCH_KEY, payload, latest=latest))
     return picked.select(
@@ -170,6 +178,7 @@ def reduce_to_matches(coded: DataFrame, latest: bool = False) -> DataFrame:
         nan_to_null("__pick.odds_home").alias("odds_home"),
         nan_to_null("__pick.odds_draw").alias("odds_draw"),
         nan_to_null("__pick.odds_away").alias("odds_away"),
+        *[F.col(f"__pick.{c}").alias(c) for c in keep],
     )
 
 
@@ -181,3 +190,34 @@ def clean_matches(match_results: DataFrame, aliases: DataFrame) -> DataFrame:
     record id becomes ``match_id``.
     """
     return reduce_to_matches(coded_rows(match_results, aliases))
+
+
+FILED_COLUMNS = ("record_id", "file_path", "line_no")
+
+
+def unify_matches(match_results: DataFrame, file_rows: DataFrame, aliases: DataFrame) -> DataFrame:
+    """One clean match per key from delivered rows and rows of raw result files.
+
+    A delivered row wins over any file row: the first loaded one.  Among file rows
+    the one with the smallest ``(file_path, line_no)`` wins.  Values of
+    different rows are never mixed.  ``match_id`` is the record id of a delivered
+    row; a match known from files only gets a negative id made from its key,
+    which stays the same when another file with that match turns up.
+    """
+    origin = ("loaded_at", "record_id", "file_path", "line_no")
+    delivered = match_results.select("record_id", "loaded_at", *MATCH_COLUMNS)
+    filed = file_rows.select("file_path", "line_no", *MATCH_COLUMNS)
+    coded = coded_rows(delivered.unionByName(filed, allowMissingColumns=True), aliases, origin)
+    values = [c for c in MATCH_COLUMNS if c not in MATCH_KEY]
+    order = F.struct(F.col("file_path").isNotNull().alias("filed"), *origin, *values)
+    won = coded.groupBy(*MATCH_KEY).agg(F.min(order).alias("won"))
+    of_key = -F.pmod(F.xxhash64(*MATCH_KEY), F.lit(2**62)) - 1
+    return won.select(
+        F.coalesce("won.record_id", of_key).alias("match_id"),
+        *MATCH_KEY,
+        season_of("match_date").alias("season"),
+        *[F.col(f"won.{c}").cast("int").alias(c) for c in ("home_goals", "away_goals")],
+        "won.result",
+        *[nan_to_null(f"won.{c}").alias(c) for c in ("odds_home", "odds_draw", "odds_away")],
+        *[f"won.{c}" for c in FILED_COLUMNS],
+    )

@@ -65,16 +65,18 @@ def _side(team: str, opp: str, is_home: int, gf: str, ga: str) -> Column:
     )
 
 
-def to_team_rows(clean: DataFrame) -> DataFrame:
+def to_team_rows(clean: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Two rows per match, one per side, with result indicators and points.
 
     Indicators follow goals, not the result code, so missing goals give 0.
+    ``keep`` names further columns of the match that both sides get.
     """
     rows = clean.select(
         "league",
         "match_id",
         "match_date",
         "season",
+        *keep,
         F.inline(
             F.array(
                 _side("home_team", "away_team", 1, "home_goals", "away_goals"),
@@ -101,6 +103,7 @@ def to_team_rows(clean: DataFrame) -> DataFrame:
         (win * 3 + draw).alias("points"),
         _flag(ga == 0).alias("cs"),
         _flag((gf > 0) & (ga > 0)).alias("btts"),
+        *keep,
     )
 
 
@@ -138,6 +141,62 @@ def add_rolling_venue_form(team_rows: DataFrame) -> DataFrame:
     return team_rows.select("*", *form_columns("ven", team_window("is_home")))
 
 
+KNOWN_MATCHES = 5
+_SECONDS_A_DAY = 86_400
+
+
+def point_in_time_form(team_rows: DataFrame, n: int = KNOWN_MATCHES) -> DataFrame:
+    """``known{n}_*``: means over the club's ``n`` latest earlier matches that were loaded before the match day.
+
+    ``team_rows`` carry ``loaded_at``, and days start at midnight UTC.  ``n_known``
+    counts the matches behind the means; ``n_missed`` those among the ``n``
+    latest earlier ones that had not arrived.
+
+    Each match is put into its club's history twice: when it is played, and when
+    its result is known.  The latest known match is then a running maximum.
+    What it displaces competes for second place, and so on, so that ``n``
+    running maxima over one sort take any delay into account.
+    """
+    day = F.unix_date("match_date")
+    known_from = F.coalesce((F.floor(F.unix_seconds("loaded_at") / _SECONDS_A_DAY) + 1).cast("int"), F.lit(2**31 - 1))
+    latest = F.collect_list("known_from").over(team_window().rowsBetween(-n, -1))
+    rows = team_rows.withColumn("day", day).withColumn("known_from", known_from)
+    rows = rows.withColumn("n_missed", F.size(F.filter(latest, lambda known: known > F.col("day"))))
+
+    late = F.col("known_from") > F.col("day")
+    result = F.struct("day", "match_id", "is_home", *[F.col(source).cast("double").alias(name) for name, source in MEASURES])
+    played = F.struct(F.col("day").alias("at"), F.lit(1).alias("phase"), F.lit(0).alias("arrival"), F.lit(None).alias("place1"))
+    # Late results come before the matches of the day from which they are known.
+    arrived = F.struct(
+        F.when(late, F.col("known_from")).otherwise(F.col("day")).alias("at"),
+        F.when(late, 0).otherwise(1).alias("phase"),
+        F.lit(1).alias("arrival"),
+        result.alias("place1"),
+    )
+    events = rows.select("league", "team", "match_id", "is_home", "n_missed", F.inline(F.array(played, arrived)))
+    before = (
+        Window.partitionBy("league", "team")
+        .orderBy("at", "phase", "match_id", "arrival", "is_home")
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
+    for k in range(1, n + 1):
+        new, best = F.col(f"place{k}"), F.col(f"best{k}")
+        events = events.withColumn(f"best{k}", F.max(new).over(before))
+        events = events.withColumn(f"place{k + 1}", F.when(new.isNotNull() & best.isNotNull(), F.least(new, best)))
+
+    known = F.filter(F.array(*[F.col(f"best{k}") for k in range(1, n + 1)]), lambda m: m.isNotNull())
+    asked = events.where("arrival = 0").select("league", "match_id", "team", "is_home", known.alias("known"), "n_missed")
+
+    def mean(name: str) -> Column:
+        values = F.filter(F.col(f"known.{name}"), lambda v: v.isNotNull())
+        return F.when(F.size(values) > 0, F.aggregate(values, F.lit(0.0), lambda a, v: a + v) / F.size(values))
+
+    return asked.select(
+        "league", "match_id", "team", "is_home", F.size("known").alias("n_known"), "n_missed",
+        *[mean(name).alias(f"known{n}_{name}") for name, _ in MEASURES],
+    )
+
+
 def _league_positions(team_rows: DataFrame) -> DataFrame:
     """Position of each team row in its league ordered by (team, date, id).
 

@@ -113,14 +113,11 @@ def _elo_stream(batches):
             yield _elo_fold(pdf, ratings)
 
 
-def elo_history(clean: DataFrame) -> DataFrame:
-    """Per clean match: both ratings before it, both after it, and whether it updated them.
-
-    Matches are processed in ``(match_date, match_id)`` order; every club starts
-    at 1500 and never regresses; a match with a missing goal does not update.
+def _in_playing_order(clean: DataFrame) -> DataFrame:
+    """Matches sorted by time, with all matches of connected clubs in one partition.
 
     Matches are hash-partitioned by (league, component) and sorted within
-    partitions by the JVM, which spills; the fold then streams over the
+    partitions by the JVM, which spills; a fold then streams over the
     ordered Arrow batches, so a task holds one batch and the ratings of its
     clubs, never a whole league's history.
     """
@@ -134,7 +131,65 @@ def elo_history(clean: DataFrame) -> DataFrame:
     ordered = keyed.repartition("league", "component").sortWithinPartitions(
         "league", "component", "match_date", "match_id"
     )
-    return ordered.select(*matches.columns).mapInPandas(_elo_stream, schema=ELO_SCHEMA)
+    return ordered.select(*matches.columns)
+
+
+def elo_history(clean: DataFrame) -> DataFrame:
+    """Per clean match: both ratings before it, both after it, and whether it updated them.
+
+    Matches are processed in ``(match_date, match_id)`` order; every club starts
+    at 1500 and never regresses; a match with a missing goal does not update.
+    """
+    return _in_playing_order(clean).mapInPandas(_elo_stream, schema=ELO_SCHEMA)
+
+
+#: Update speeds and home advantages that are tried out, every one with every other.
+TRIED_SPEEDS = (4, 8, 16, 24, 32, 40)
+TRIED_ADVANTAGES = (0, 35, 70, 105, 140)
+
+
+def _tried_errors(batches):
+    """Squared errors of each batch, summed by league, under all tried pairs at once.
+
+    A club's ratings under all pairs are one array, so each match is read once.
+    """
+    speed = np.repeat(np.array(TRIED_SPEEDS, float), len(TRIED_ADVANTAGES))
+    advantage = np.tile(np.array(TRIED_ADVANTAGES, float), len(TRIED_SPEEDS))
+    start = np.full(len(speed), START_RATING)
+    ratings: dict = {}
+    for pdf in batches:
+        pdf = pdf.dropna(subset=["home_goals", "away_goals"])
+        errors: dict = {}
+        counts: dict = {}
+        for league, home, away, hg, ag in zip(*(pdf[c] for c in ("league", "home_team", "away_team", "home_goals", "away_goals"))):
+            rh, ra = ratings.get((league, home), start), ratings.get((league, away), start)
+            score = 1.0 if hg > ag else (0.5 if hg == ag else 0.0)
+            gap = score - 1.0 / (1.0 + 10.0 ** ((ra - rh - advantage) / 400.0))
+            delta = speed * (math.log1p(abs(hg - ag)) if hg != ag else 1.0) * gap
+            ratings[league, home] = rh + delta
+            ratings[league, away] = ra - delta
+            errors[league] = errors.get(league, 0.0) + gap * gap
+            counts[league] = counts.get(league, 0) + 1
+        yield pd.DataFrame({"league": list(errors), "n": list(counts.values()), "errors": list(errors.values())})
+
+
+def tune_elo(clean: DataFrame) -> DataFrame:
+    """Mean squared error of the expected home score, per league and pair of update speed and home advantage.
+
+    Ratings follow :func:`elo_history` otherwise.  ``rank`` is 1 for the pair that
+    predicts a league best; errors that agree in nine decimals tie, and the
+    smaller speed, then the smaller advantage, comes first.
+    """
+    sums = _in_playing_order(clean).mapInPandas(_tried_errors, "league string, n long, errors array<double>")
+    pairs = [(k, h) for k in TRIED_SPEEDS for h in TRIED_ADVANTAGES]
+    tried = F.array(*[F.struct(F.lit(k).alias("k"), F.lit(h).alias("home_adv"), F.col("errors")[i].alias("error")) for i, (k, h) in enumerate(pairs)])
+    per_pair = (
+        sums.select("league", "n", F.inline(tried))
+        .groupBy("league", "k", "home_adv")
+        .agg(F.sum("n").alias("n_matches"), (F.sum("error") / F.sum("n")).alias("mean_error"))
+    )
+    best_first = Window.partitionBy("league").orderBy(F.round("mean_error", 9), "k", "home_adv")
+    return per_pair.withColumn("rank", F.row_number().over(best_first))
 
 
 def elo_ratings(clean: DataFrame) -> DataFrame:

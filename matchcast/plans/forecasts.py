@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from matchcast.functions import season_of
 from matchcast.operators import forecasts as FC
@@ -107,6 +109,16 @@ def project_remaining_season(
     return spark.read.parquet(f"{out}/projection")
 
 
+def backtest_season_projection(
+    spark: SparkSession, tables_dir: str, n_sims: int = SC.N_SIMS, seasons: tuple[int, ...] = (2024, 2025)
+) -> DataFrame:
+    """How well the issued forecasts projected the final tables of finished seasons."""
+    played = cut_lineage(matched(spark, tables_dir).where(F.col("season").isin(*seasons)))
+    errors = [SC.projection_errors(played.where(F.col("season") == s), n_sims).withColumn("season", F.lit(s)) for s in seasons]
+    figures = [c for c in errors[0].columns if c not in ("league", "season")]
+    return reduce(DataFrame.unionByName, errors).select("league", "season", *figures)
+
+
 def rank_value_bets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Upcoming bets whose best current price pays more than the forecast warrants, ranked in each league."""
     quotes = PR.quotes_before_match_day(read_table(spark, tables_dir, "fixture_odds"), read_table(spark, tables_dir, "team_aliases"))

@@ -16,7 +16,9 @@ from matchcast.operators import features as FE
 from matchcast.operators import quality as Q
 from matchcast.operators import ratings as R
 from matchcast.operators import standings as S
-from matchcast.session import fresh_output_dir
+from matchcast.plans import ingest
+from matchcast.session import cut_lineage, fresh_output_dir
+from matchcast.sources.files import TARGET_LEAGUE
 from matchcast.sources.tables import read_table, write_parquet_table
 
 
@@ -60,6 +62,31 @@ def clean_match_base(spark: SparkSession, tables_dir: str, out_dir: str | None =
     return stored.select(*C.CLEAN_COLUMNS)
 
 
+def unify_match_history(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, ingested: DataFrame | None = None
+) -> DataFrame:
+    """Build and publish one clean match table from delivered rows and the archive of raw result files.
+
+    ``ingested`` holds the archive's stacked rows, if these were published before.  The feature and
+    model jobs read the table when they get its folder, ``<out_dir>/matches``.  The report
+    beside it counts the matches taken from each source.
+    """
+    out = out_dir or fresh_output_dir(spark, "unify_match_history")
+    if ingested is None:
+        # Stored first, as reading the files' many layouts makes for long generated code by itself.
+        ingested = cut_lineage(ingest.stacked_rows(ingest.csv_files(ingest.archive(spark, tables_dir)))[0])
+    unified = C.unify_matches(
+        _results(spark, tables_dir), ingested.withColumn("league", F.lit(TARGET_LEAGUE)), _aliases(spark, tables_dir)
+    )
+    write_parquet_table(unified, f"{out}/matches")
+    stored = spark.read.parquet(f"{out}/matches")
+    source = F.when(F.col("record_id").isNull(), "files").otherwise("deliveries").alias("source")
+    write_parquet_table(stored.groupBy("league", "season", source).count(), f"{out}/report/sources")
+    for name, table in quality_report(spark, tables_dir, stored).items():
+        write_parquet_table(table, f"{out}/report/{name}")
+    return stored.drop("match_id")
+
+
 def canonicalize_teams(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.canonicalize_teams(_results(spark, tables_dir), _aliases(spark, tables_dir))
 
@@ -160,6 +187,12 @@ def rest_days(spark: SparkSession, tables_dir: str) -> DataFrame:
 _KEYS = ["league", "match_id", "team", "is_home"]
 
 
+def point_in_time_form(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every team row's form from the results that had arrived before its match day."""
+    coded = C.coded_rows(_results(spark, tables_dir), _aliases(spark, tables_dir))
+    return FE.point_in_time_form(FE.to_team_rows(C.reduce_to_matches(coded, keep=("loaded_at",)), keep=("loaded_at",)))
+
+
 def rolling_form(spark: SparkSession, tables_dir: str) -> DataFrame:
     return FE.add_rolling_form(team_rows(spark, tables_dir)).select(*_KEYS, *FE.form_names("ovr"))
 
@@ -188,6 +221,11 @@ def final_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def tune_elo(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How well each update speed and home advantage lets ratings predict each league, best first."""
+    return R.tune_elo(clean_matches(spark, tables_dir))
+
+
 def elo_season_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each club's Elo rating at the start and end of every season it played, ranked per league season."""
     return R.season_snapshots(R.elo_history(clean_matches(spark, tables_dir)))
@@ -215,15 +253,22 @@ def add_differentials(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def match_features(spark: SparkSession, tables_dir: str, legacy_compat: bool = False) -> DataFrame:
-    """Every clean match with both sides' features, before the history filter."""
-    clean = clean_matches(spark, tables_dir)
+def match_features(
+    spark: SparkSession, tables_dir: str, legacy_compat: bool = False, matches_dir: str | None = None
+) -> DataFrame:
+    """Every clean match with both sides' features, before the history filter.
+
+    Matches come from the published table in ``matches_dir``, or else from the delivered rows.
+    """
+    clean = clean_matches(spark, tables_dir) if matches_dir is None else spark.read.parquet(matches_dir).select(*C.CLEAN_COLUMNS)
     return FE.build_match_features(clean, R.elo_ratings(clean), legacy_compat)
 
 
-def feature_table(spark: SparkSession, tables_dir: str, legacy_compat: bool = False) -> DataFrame:
+def feature_table(
+    spark: SparkSession, tables_dir: str, legacy_compat: bool = False, matches_dir: str | None = None
+) -> DataFrame:
     """The model's feature table: matches where both sides have recent form."""
-    return FE.require_history(match_features(spark, tables_dir, legacy_compat))
+    return FE.require_history(match_features(spark, tables_dir, legacy_compat, matches_dir))
 
 
 def matches_with_history(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -279,6 +279,23 @@ ROLLING_FORM = _with(_CLEAN_CTES, _TEAM_ROWS_CTE) + (
     "SELECT league, match_id, team, is_home,\n       " + _form_select("ovr", "league, team") + "\nFROM team_rows"
 )
 
+POINT_IN_TIME_FORM = _with(_CLEAN_CTES, _TEAM_ROWS_CTE) + """,
+placed AS (
+  SELECT t.*, r.loaded_at, row_number() OVER (PARTITION BY t.league, team ORDER BY t.match_date, match_id) AS place
+  FROM team_rows t JOIN (SELECT record_id, min(loaded_at) AS loaded_at FROM match_results GROUP BY ALL) r
+    ON r.record_id = t.match_id),
+earlier AS (
+  SELECT c.league, c.match_id, c.team, c.is_home, c.place - e.place AS back, e.gf, e.ga, e.gd, e.points, e.win, e.draw,
+         e.loss, e.cs, e.btts, e.loaded_at < CAST(c.match_date AS TIMESTAMPTZ) AS known
+  FROM placed c LEFT JOIN placed e ON c.league = e.league AND c.team = e.team AND e.place < c.place),
+numbered AS (
+  SELECT *, known AND row_number() OVER (PARTITION BY match_id, is_home, known ORDER BY back) <= 5 AS used FROM earlier)
+SELECT league, match_id, team, is_home,
+       CAST(count(*) FILTER (used) AS INTEGER) AS n_known,
+       CAST(count(*) FILTER (NOT known AND back <= 5) AS INTEGER) AS n_missed,
+""" + ",\n".join(f"       avg({source}) FILTER (used) AS known5_{name}" for name, source in MEASURES) + """
+FROM numbered GROUP BY ALL"""
+
 ROLLING_VENUE_FORM = _with(_CLEAN_CTES, _TEAM_ROWS_CTE) + (
     "SELECT league, match_id, team, is_home,\n       "
     + _form_select("ven", "league, team, is_home")
@@ -683,6 +700,7 @@ SELECT league, spelling, CASE WHEN n = 1 THEN canonical END AS canonical, CAST(d
 FROM unknown LEFT JOIN nearest USING (league, spelling)"""
 
 REFERENCE_SQL = {
+    "point_in_time_form": POINT_IN_TIME_FORM,
     "rank_value_bets": RANK_VALUE_BETS,
     "propose_aliases": PROPOSE_ALIASES,
     "fixture_congestion": FIXTURE_CONGESTION,
