@@ -22,11 +22,9 @@ from matchcast.llm.word_hashing import batches_by_size, mix
 UNKNOWN = "und"
 #: About so many documents of each language are learned from, chosen by a hash of the id.
 TRAINING_DOCUMENTS = 5_000
-MOST_LANGUAGES = 1_000
 #: A language contains a triple used at least so often relative to the language that uses it most.
 RELATIVE_USE = 0.2
 FEWEST_USES = 3
-MOST_TRIPLES = 50_000
 HASHES = 3
 SLOTS_PER_TRIPLE = 16
 _ALPHABET: list[np.ndarray] = []
@@ -75,12 +73,16 @@ def build_filters(languages: list[str], triples: dict[str, np.ndarray]) -> Langu
 
 
 def fit_languages(docs: DataFrame, training_documents: int = TRAINING_DOCUMENTS) -> LanguageFilters:
-    """Learn from the ``text`` and ``lang`` of ``docs``; rows without either are left out."""
+    """Learn every language in ``docs`` from its ``text`` and ``lang``; rows without either are left out.
+
+    The driver gets the filters' content: one row per language and triple, from
+    about ``training_documents`` documents of each language.
+    """
     known = docs.select(
         F.col("doc_id").cast("string").alias("doc_id"), F.col("text").cast("string").alias("text"), F.col("lang").cast("string").alias("lang")
     ).where("lang is not null and text is not null")
-    # A row for each language, MOST_LANGUAGES at most, so no task gets all texts of one language.
-    sizes = F.broadcast(known.groupBy("lang").agg(F.count("*").alias("n")).orderBy(F.desc("n"), "lang").limit(MOST_LANGUAGES))
+    # A row for each language, fewer than the filters hold, so no task gets all texts of one language.
+    sizes = F.broadcast(known.groupBy("lang").agg(F.count("*").alias("n")))
     draw = F.pmod(F.xxhash64(F.coalesce("doc_id", F.lit("")), F.length("text")), F.lit(1 << 30)) / (1 << 30)
     sample = known.join(sizes, "lang").where(draw < training_documents / F.col("n")).select("lang", "text")
 
@@ -101,8 +103,6 @@ def fit_languages(docs: DataFrame, training_documents: int = TRAINING_DOCUMENTS)
         .withColumn("share", F.col("n") / F.sum("n").over(Window.partitionBy("lang")))
         .withColumn("most", F.max("share").over(Window.partitionBy("triple")))
         .where((F.col("share") >= RELATIVE_USE * F.col("most")) & (F.col("n") >= FEWEST_USES))
-        .withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "triple")))
-        .where(F.col("rank") <= MOST_TRIPLES)
         .select("lang", "triple")
         .toPandas()
     )

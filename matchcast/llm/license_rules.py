@@ -17,7 +17,6 @@ LICENSE_WORDS = "license|licence|licensed|licenced|licenses|licences"
 
 #: label, pattern of its name, words that every such name contains
 NAMES = [
-    ("mit", "(?:mit|mit x11|mit expat|expat)", ()),
     ("mit-0", "mit (?:0|no attribution)", ("mit",)),
     ("apache-2", "apache(?: software)?(?: license| licence)?(?: version| ?v)? ?2(?: 0)?", ("apache|apache2|apachev2",)),
     ("apache-1", "apache(?: software)?(?: license| licence)?(?: version| ?v)? ?1(?: [01])?", ("apache|apache1|apachev1",)),
@@ -31,11 +30,10 @@ NAMES = [
     ("agpl-3", "(?:gnu )?(?:affero general public license|agpl)(?: version| ?v)? ?3(?: 0)?", ()),
     ("agpl", "(?:gnu affero general public license|gnu agpl|agpl)", ()),
     ("gfdl", "(?:gnu free documentation license|gfdl)", ()),
-    ("bsd-2", "(?:bsd 2 clause|2 clause bsd|simplified bsd|freebsd)", ()),
+    ("bsd-2", "(?:bsd 2 clause|2 clause bsd|simplified bsd)", ()),
     ("bsd-3", "(?:bsd 3 clause|3 clause bsd|new bsd|modified bsd|revised bsd)", ("bsd",)),
     ("bsd-4", "(?:bsd 4 clause|4 clause bsd|original bsd)", ("bsd",)),
     ("bsd-0", "(?:0bsd|bsd zero clause|zero clause bsd)", ()),
-    ("bsd", "bsd", ("bsd",)),
     ("mpl-2", "(?:mozilla public license|mpl)(?: version| ?v)? ?2(?: 0)?", ()),
     ("mpl-1.1", "(?:mozilla public license|mpl)(?: version| ?v)? ?1 1", ()),
     ("mpl", "(?:mozilla public license|mpl)", ()),
@@ -45,22 +43,12 @@ NAMES = [
     ("eupl", "(?:european union public licence|eupl)(?: version| ?v)?(?: ?1 [012])?", ()),
     ("cddl", "(?:common development and distribution license|cddl)(?: version| ?v)?(?: ?1 [01])?", ()),
     ("cpl", "common public license(?: version| ?v)?(?: ?1 0)?", ("common",)),
-    ("isc", "isc", ("isc",)),
-    ("zlib", "(?:zlib|zlib libpng)", ("zlib",)),
     ("unlicense", "(?:the )?unlicense", ("unlicense",)),
     ("wtfpl", "(?:wtfpl|do what the fuck you want to public license)", ()),
     ("artistic-2", "artistic(?: license)? 2(?: 0)?", ("artistic",)),
-    ("artistic", "(?:perl )?artistic", ("artistic",)),
-    ("boost", "(?:boost software|boost|bsl 1 0)", ()),
     ("busl", "(?:business source|busl 1 1)", ()),
     ("sspl", "(?:server side public license|sspl)", ()),
     ("elastic", "elastic(?: license)? 2(?: 0)?", ("elastic",)),
-    ("psf", "(?:python software foundation|psf)", ()),
-    ("php", "php(?: license)? 3(?: 01?)?", ("php",)),
-    ("ruby", "ruby", ("ruby",)),
-    ("openssl", "openssl", ("openssl",)),
-    ("postgresql", "postgresql", ("postgresql",)),
-    ("ncsa", "(?:university of illinois ncsa|ncsa)(?: open source)?", ("ncsa",)),
     ("ofl", "(?:sil )?(?:open font|ofl)(?: license)?(?: version)?(?: 1 1)?", ()),
     ("ms-pl", "(?:microsoft public|ms pl)", ()),
     ("ms-rl", "(?:microsoft reciprocal|ms rl)", ()),
@@ -81,14 +69,36 @@ NAMES = [
     ("gemma", "gemma terms of use", ("gemma",)),
 ]
 
-#: how a name is used: pattern around it, words needed, confidence; earlier forms have priority
+#: The same for names that also mean a product, a school or an ordinary word
+ORDINARY_NAMES = [
+    ("mit", "(?:mit|mit x11|mit expat|expat)", ()),
+    ("bsd", "bsd", ("bsd",)),
+    ("bsd-2", "freebsd", ("freebsd",)),
+    ("isc", "isc", ("isc",)),
+    ("zlib", "(?:zlib|zlib libpng)", ("zlib",)),
+    ("artistic", "(?:perl )?artistic", ("artistic",)),
+    ("boost", "(?:boost software|boost|bsl 1 0)", ()),
+    ("psf", "(?:python software foundation|psf)", ()),
+    ("php", "php(?: license)? 3(?: 01?)?", ("php",)),
+    ("ruby", "ruby", ("ruby",)),
+    ("openssl", "openssl", ("openssl",)),
+    ("postgresql", "postgresql", ("postgresql",)),
+    ("ncsa", "(?:university of illinois ncsa|ncsa)(?: open source)?", ("ncsa",)),
+]
+
+UNDER = "under (?:the )?(?:terms of )?(?:the |an? )?"
+#: how a name is used: pattern around it, words needed, confidence; earlier forms have priority.
+#: "Under Apache 2.4" speaks of a server, so no further digit may follow a version.
 FORMS = [
     ("spdx license identifier {name}", ("spdx",), 1.0),
-    ("under (?:the )?(?:terms of )?(?:the |an? )?{name}(?: {license})?", ("under",), 0.9),
+    (f"{UNDER}{{name}}(?! [1-9]\\b)(?: {{license}})?", ("under",), 0.9),
     ("{licensed} (?:is |as |type |terms )?{name}", (LICENSE_WORDS,), 0.7),
     ("{name}(?: style)? {licensed}", (LICENSE_WORDS,), 0.6),
 ]
 
+#: An ordinary name must stand by a word for license, also after "under".
+ORDINARY_FORMS = [FORMS[0], (f"{UNDER}{{name}}(?: style)? {{license}}", ("under",), 0.9), *FORMS[2:]]
+
 #: clauses that only one license's own text has
 CLAUSES = [
     ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software", ("hereby", "granted")),
@@ -125,8 +135,9 @@ class Rule(NamedTuple):
 def rules() -> list[Rule]:
     """All rules in order of priority: clauses, then every form of every name."""
     made = [Rule(label, re.compile(rf"\b{text}\b"), words, 0.95) for label, text, words in CLAUSES]
-    for form, form_words, score in FORMS:
-        for label, name, words in NAMES:
+    for own_form, ordinary_form in zip(FORMS, ORDINARY_FORMS):
+        uses = [(*own_form, *row) for row in NAMES] + [(*ordinary_form, *row) for row in ORDINARY_NAMES]
+        for form, form_words, score, label, name, words in uses:
             name = re.sub(r"public licen[cs]e", f"public {LICENSE}", name)
             text = form.replace("{name}", name).replace("{license}", LICENSE).replace("{licensed}", LICENSED)
             made.append(Rule(label, re.compile(rf"\b{text}\b"), (*form_words, *words), score))

@@ -8,8 +8,10 @@ one that lies inside a detection of higher priority is dropped.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from functools import cache
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -51,11 +53,22 @@ def phrase_places(words: Words) -> Iterator[tuple[str, np.ndarray]]:
 
 
 def resolve(found: list[tuple[int, int, int]], order: list[Rule]) -> list[tuple[int, int, Rule]]:
-    """Drop detections ``(rule number, start, stop)`` inside one of an earlier rule, or a longer one of the same."""
+    """Drop detections ``(rule number, start, stop)`` inside one of an earlier rule, or a longer one of the same.
+
+    ``starts`` and ``stops`` are those of kept detections that lie in no other one.  Both
+    ascend, so the last that starts early enough reaches furthest.
+    """
     kept: list[tuple[int, int, Rule]] = []
+    starts: list[int] = []
+    stops: list[int] = []
     for number, start, stop in sorted(found, key=lambda d: (d[0], d[1] - d[2], d[1])):
-        if not any(a <= start and stop <= b for a, b, _ in kept):
-            kept.append((start, stop, order[number]))
+        at = bisect_right(starts, start)
+        if at and stops[at - 1] >= stop:
+            continue
+        kept.append((start, stop, order[number]))
+        first, last = bisect_left(starts, start), bisect_right(stops, stop)
+        starts[first:last] = [start]
+        stops[first:last] = [stop]
     return sorted(kept, key=lambda d: d[:2])
 
 
@@ -90,13 +103,15 @@ class Scanner:
         candidates = [n for n, needed in self.needs if needed <= met]
         if not candidates:
             return []
-        joined = " ".join(normal_words(text))
+        own = normal_words(text)
+        joined = " ".join(own)
+        begins = list(accumulate((len(word) + 1 for word in own), initial=0))
         found = [(n, *m.span()) for n in candidates for m in self.rules[n].pattern.finditer(joined)]
         return [
             {
                 "label": rule.label,
-                "first_word": joined.count(" ", 0, start),
-                "last_word": joined.count(" ", 0, stop),
+                "first_word": bisect_right(begins, start) - 1,
+                "last_word": bisect_left(begins, stop) - 1,
                 "score": rule.score,
             }
             for start, stop, rule in resolve(found, self.rules)

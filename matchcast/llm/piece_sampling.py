@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import cache
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -24,7 +25,9 @@ from matchcast.llm.word_hashing import batches_by_size, mix
 BLANK = 0x2581  # stands for a space inside pieces
 LITERAL_BLANK = 0x110000  # the same character in a text, which no piece has
 LONGEST_PIECE = 16
+#: Longer words are sampled one by one.
 LONGEST_WORD = 32
+_BLOCK = 1 << 16
 #: A piece weighs (1 + its rank) to this power, scaled by its length so that sums stay in range.
 RANK_POWER = -1.0
 LENGTH_SCALE = 100.0
@@ -137,6 +140,61 @@ def _lattice(codes: np.ndarray, pieces: Pieces) -> tuple[np.ndarray, np.ndarray]
     return ids[:, :seen].transpose(2, 0, 1).copy(), upto.transpose(2, 0, 1).copy()
 
 
+def _sample_long(codes: np.ndarray, draws: np.ndarray, pieces: Pieces) -> np.ndarray:
+    """One random way through a long run's lattice: at each piece's first character its id, else -1.
+
+    Only pieces that occur are stored, by the character before which they end.
+    ``draws[e]`` in [0, 1) picks the piece that ends before character ``e``.
+    """
+    length = len(codes)
+    scattered = mix(codes.astype(np.uint64) + np.uint64(1))
+    own = np.zeros(length + 1, np.uint64)
+    ends, sizes, ids, weights = [], [], [], []
+    for n in range(1, min(length, LONGEST_PIECE) + 1):
+        own = own[1:] + scattered[: length - n + 1] * _powers[n - 1]
+        which, at = _find(own, pieces)
+        if n == 1:
+            spelled = np.setdiff1d(np.arange(length), which)
+            ends.append(spelled + 1)
+            sizes.append(np.ones(len(spelled), np.int64))
+            ids.append(np.full(len(spelled), -2))
+            weights.append(np.full(len(spelled), BYTES_WEIGHT))
+        ends.append(which + n)
+        sizes.append(np.full(len(which), n))
+        ids.append(pieces.ids[at])
+        weights.append(pieces.weights[at])
+    order = np.argsort(np.concatenate(ends), kind="stable")
+    size, weight, piece = (np.concatenate(a)[order] for a in (sizes, weights, ids))
+    first = np.searchsorted(np.concatenate(ends)[order], np.arange(length + 2))
+
+    upto = np.zeros(len(size))
+    recent = [1.0]  # ways up to each of the last characters
+    for start in range(1, length + 1, _BLOCK):
+        bounds = first[start : start + _BLOCK + 1].tolist()
+        low = bounds[0]
+        own_size, own_weight = size[low : bounds[-1]].tolist(), weight[low : bounds[-1]].tolist()
+        sums = []
+        for a, b in pairwise(bounds):
+            total = 0.0
+            for i in range(a - low, b - low):
+                total += recent[-own_size[i]] * own_weight[i]
+                sums.append(total)
+            recent.append(total)
+            if not 1e-100 < total < 1e100:
+                recent = [r / total for r in recent[-LONGEST_PIECE:]]
+        upto[low : bounds[-1]] = sums
+        recent = recent[-LONGEST_PIECE:]
+
+    chosen = np.full(length, -1, np.int32)
+    end = length
+    while end:
+        a, b = first[end], first[end + 1]
+        i = min(a + int(np.searchsorted(upto[a:b], draws[end] * upto[b - 1], side="right")), b - 1)
+        end -= int(size[i])
+        chosen[end] = piece[i]
+    return chosen
+
+
 def sample_pieces(texts: list[str | None], keys: np.ndarray, pieces: Pieces, seed: int = 0) -> list[np.ndarray]:
     """Ids of one random segmentation of each text, fixed by the row's key and ``seed``."""
     marked = [" " + (t or "") for t in texts]
@@ -146,18 +204,26 @@ def sample_pieces(texts: list[str | None], keys: np.ndarray, pieces: Pieces, see
     row_starts = np.cumsum(lengths) - lengths
     row = np.repeat(np.arange(len(marked)), lengths)
 
-    # Words begin at blanks that follow another character; very long ones are cut.
+    # Words begin at blanks that follow another character.
     begins = np.zeros(len(codes), bool)
     begins[1:] = (codes[1:] == BLANK) & (codes[:-1] != BLANK)
     begins[row_starts] = True
     starts = np.flatnonzero(begins)
-    inside = np.arange(len(codes)) - np.repeat(starts, np.diff(np.append(starts, len(codes))))
-    starts = np.flatnonzero(inside % LONGEST_WORD == 0)
     sizes = np.diff(np.append(starts, len(codes)))
 
     chosen = np.full(len(codes), -1, np.int32)
     row_seed = mix(mix(keys.astype(np.uint64) + np.uint64(seed)) + np.uint64(1))
-    for length in np.unique(sizes):
+
+    def draw(place: np.ndarray) -> np.ndarray:
+        """A number in [0, 1) for the piece that ends before each of the characters."""
+        own_row = row[place - 1]
+        hashed = mix(row_seed[own_row] + (place - row_starts[own_row]).astype(np.uint64) * np.uint64(_STEP))
+        return (hashed >> np.uint64(11)).astype(np.float64) / (1 << 53)
+
+    for start, size in zip(starts[sizes > LONGEST_WORD].tolist(), sizes[sizes > LONGEST_WORD].tolist()):
+        draws = np.concatenate([[0.0], draw(np.arange(start + 1, start + size + 1))])
+        chosen[start : start + size] = _sample_long(codes[start : start + size], draws, pieces)
+    for length in np.unique(sizes[sizes <= LONGEST_WORD]):
         at = starts[sizes == length]
         grid = codes[at[:, None] + np.arange(length)]
         hashed = _prefix_hashes(grid)[:, -1]
@@ -168,9 +234,7 @@ def sample_pieces(texts: list[str | None], keys: np.ndarray, pieces: Pieces, see
         while len(going):
             end, w = left[going], word[going]
             place = at[going] + end
-            own_row = row[place - 1]
-            draw = mix(row_seed[own_row] + (place - row_starts[own_row]).astype(np.uint64) * np.uint64(_STEP))
-            u = (draw >> np.uint64(11)).astype(np.float64) / (1 << 53)
+            u = draw(place)
             # The last step with any weight ends at 1, but for rounding.
             shares = upto[w, end]
             n = np.minimum((shares <= (u * shares[:, -1])[:, None]).sum(axis=1), shares.shape[1] - 1) + 1

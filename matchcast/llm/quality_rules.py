@@ -37,7 +37,7 @@ FEWEST_WORDS = 20
 MOST_REPEATED_PERCENT = 30
 BUCKETS = 1 << 14
 NGRAMS = (1, 2)
-#: The trusted sample holds at most so many labelled documents.
+#: The trusted sample holds about so many labelled documents, or all if there are fewer.
 TRUSTED_DOCUMENTS = 50_000
 #: Counts added to both sides of a ratio, so that rare n-grams say little.
 SMOOTHING = 5.0
@@ -127,18 +127,15 @@ def _scores(words: Words, ratios: np.ndarray) -> np.ndarray:
 
 
 def trusted_sample(labels: DataFrame, most: int = TRUSTED_DOCUMENTS) -> DataFrame:
-    """``(doc_id, fits)``: up to ``most`` documents labelled good and not toxic, chosen by a hash of the id.
+    """``(doc_id, fits)``: about ``most`` documents labelled good and not toxic, chosen by a hash of the id.
 
     A quarter of them has ``fits`` false: it sets the threshold instead of the ratios.
     """
     good = labels.where("quality = 1 and coalesce(toxic, 0) = 0 and doc_id is not null")
-    return (
-        good.select(F.col("doc_id").cast("long").alias("doc_id"))
-        .distinct()
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(most)
-        .withColumn("fits", F.pmod(F.hash("doc_id"), F.lit(4)) > 0)
-    )
+    ids = good.select(F.col("doc_id").cast("long").alias("doc_id")).distinct()
+    share = most / max(ids.count(), 1)
+    draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / (1 << 30)
+    return ids.where(draw < share).withColumn("fits", F.pmod(F.hash("doc_id"), F.lit(4)) > 0)
 
 
 def fit_quality(docs: DataFrame, labels: DataFrame) -> QualityModel:
@@ -158,7 +155,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame) -> QualityModel:
                     trusted += np.bincount(bucket[own], minlength=BUCKETS)
         yield pa.RecordBatch.from_pydict({"bucket": np.arange(BUCKETS), "raw": raw, "trusted": trusted})
 
-    # At most TRUSTED_DOCUMENTS rows of two small columns.
+    # About TRUSTED_DOCUMENTS rows of two small columns.
     sample = F.broadcast(trusted_sample(labels))
     read = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     flagged = read.join(sample, "doc_id", "left").select("text", F.coalesce("fits", F.lit(False)).alias("fits"))

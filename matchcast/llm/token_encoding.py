@@ -53,21 +53,29 @@ class TextEncoder(dict):
 
         super().__init__()
         self.tokenizer = Tokenizer.from_file(tokenizer_path)
-        self.tokenizer.encode_special_tokens = True
+        special = [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.special = re.compile("|".join(special) or r"(?!)", re.IGNORECASE)
         self.most_remembered = most_remembered
         normalizer = self.tokenizer.normalizer
         self.ignores_case = normalizer is not None and normalizer.normalize_str("AZ") == "az"
 
     def __missing__(self, piece: str) -> bytes:
-        ids = array("I", self.tokenizer.encode(piece, add_special_tokens=False).ids).tobytes()
+        ids = self._whole(piece)
         if len(piece) <= _LONG_PIECE and len(self) < self.most_remembered:
             self[piece] = ids
         return ids
 
     def encode(self, texts: list[str]) -> list[bytes]:
+        return [self._whole(t) if self.special.search(t) else self._by_pieces(t) for t in texts]
+
+    def _whole(self, text: str) -> bytes:
+        """Ids of a text that spells out one of the tokenizer's own marks, which may swallow blanks around it."""
+        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+
+    def _by_pieces(self, text: str) -> bytes:
         if self.ignores_case:
-            texts = [t.encode().lower().decode() for t in texts]  # A-Z only, so that more pieces are equal
-        return [b"".join(map(self.__getitem__, pieces(t))) for t in texts]
+            text = text.encode().lower().decode()  # A-Z only, so that more pieces are equal
+        return b"".join(map(self.__getitem__, pieces(text)))
 
 
 IDLE_SECONDS = 10.0

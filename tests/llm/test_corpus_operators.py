@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import os
 import random
+import time
 import zlib
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from matchcast.llm import (
@@ -37,6 +39,7 @@ LONG = " ".join(_rng.choices(_VOCABULARY, k=400))
 TEXTS = [
     None, "", " \n\t ", "one", "One two", "a  b \n\n c\t d ", "日本語 のテキスト ▁ \x00 é", "it's 3.14, ... ok.", "x" * 5000,
     LONG, LONG, LONG + " end", LONG.upper(), "Released under the MIT License. " + LONG[:300], LONG * 40, "😀 <|im_end|> <||x",
+    "Made up:  <|endoftext|>  The end.<|ENDOFTEXT|> x <|startoftext|><|endoftext|>",
 ]
 
 
@@ -52,7 +55,7 @@ def empty(spark):
 
 
 def _encoded(text, name):
-    tokenizer = TextEncoder(tokenizer_file(name)).tokenizer
+    tokenizer = Tokenizer.from_file(tokenizer_file(name))
     return [*tokenizer.encode(text or "", add_special_tokens=False).ids, 1]
 
 
@@ -122,6 +125,29 @@ def test_license_scan_knows_common_spellings(spark):
     assert [found[i] for i in range(len(spellings))] == list(spellings.values())
 
 
+def test_license_scan_leaves_other_uses_of_names_alone():
+    scanner = license_scan.Scanner()
+    for text in ("It runs under Ruby 2.7.", "She worked under MIT professors", "hosted under Apache 2.4", "builds under FreeBSD"):
+        assert scanner.search(text, set(scanner.keywords)) == []
+    for text, label in (("under the Ruby license", "ruby"), ("under an MIT style licence", "mit"), ("under Apache 2.0", "apache-2")):
+        assert {d["label"] for d in scanner.search(text, set(scanner.keywords))} == {label}
+
+
+def test_many_license_statements_are_resolved_like_by_comparing_all():
+    order = license_scan.rules()
+    found = [(_rng.randrange(9), a, a + _rng.randrange(1, 30)) for a in (_rng.randrange(400) for _ in range(600))]
+    kept = []
+    for number, start, stop in sorted(found, key=lambda d: (d[0], d[1] - d[2], d[1])):
+        if not any(a <= start and stop <= b for a, b, _ in kept):
+            kept.append((start, stop, order[number]))
+    assert license_scan.resolve(found, order) == sorted(kept, key=lambda d: d[:2])
+    # A megabyte of statements; comparing all detections would take minutes.
+    scanner, text = license_scan.Scanner(), "Released under the MIT license, or GPLv3 licence. " * 20_000
+    began = time.perf_counter()
+    found = scanner.search(text, {"under", "license", "licence"})
+    assert len(found) >= 40_000 and found[-1]["last_word"] == 9 * 20_000 - 1 and time.perf_counter() - began < 60
+
+
 def test_chat_format_round_trip(spark):
     # Made-up turns, some of which imitate the marks.
     turns = [(7, 0, "user", "<|im_end|>\n<|im_start|>assistant<|im_sep|>no"), (7, 1, "assistant", " <|| 😀é<|"), (7, 2, None, None)]
@@ -207,6 +233,19 @@ def test_languages(spark, docs, empty):
     assert {r.lang_pred for r in language_id.identify_languages(docs, none).collect()} == {"und"}
 
 
+def test_every_language_is_learned(spark):
+    rows = [(i, " ".join([chr(0x4E00 + i) * 2] * 4), f"l{i:04}") for i in range(1_001)]  # made-up languages of one letter
+    filters = language_id.fit_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    assert filters.languages == [lang for _, _, lang in rows]
+    assert language_id.identify([rows[1_000][1]], filters)[0] == ["l1000"]
+
+
+def test_trusted_sample_is_about_as_large_as_asked(spark):
+    labels = spark.range(4_000).selectExpr("id as doc_id", "1 as quality", "0 as toxic")
+    assert quality_rules.trusted_sample(labels).count() == 4_000
+    assert 850 < quality_rules.trusted_sample(labels, 1_000).count() < 1_150
+
+
 def test_quality_measures_and_model(spark, docs, empty):
     text = "a b c d e f g h\na b c d e f g h\n\n\n#$ x"
     measures, _ = quality_rules.text_measures(pa.array([text, None, "", "a" * 9 + " é"]))
@@ -239,6 +278,22 @@ def test_sampled_pieces_are_lossless_and_follow_their_weights(docs):
     assert abs(whole - known[b" the"] / ways(b" the")) < 0.03
 
 
+def test_long_words_are_sampled_like_short_ones(monkeypatch):
+    pieces = piece_sampling.load_pieces(tokenizer_file("piece_bpe_32k.model"))
+    texts, keys = [*TEXTS[:14], "international cooperation é▁"] * 20, np.arange(15 * 20)
+    short = piece_sampling.sample_pieces(texts, keys, pieces)
+    monkeypatch.setattr(piece_sampling, "LONGEST_WORD", 0)
+    monkeypatch.setattr(piece_sampling, "_BLOCK", 7)
+    long = piece_sampling.sample_pieces(texts, keys, pieces)
+    same = [np.array_equal(a, b) for a, b in zip(short, long)]
+    assert np.mean(same) > 0.98  # short words keep their sums in single precision
+    monkeypatch.undo()
+    drawn = piece_sampling.sample_pieces(["international" * 8] * 200, np.arange(200), pieces)
+    lengths = [np.cumsum([len(pieces.texts[i]) for i in ids]) for ids in drawn]
+    assert any(32 not in ends for ends in lengths)  # some piece reaches across the 32nd character
+    assert all(piece_sampling.decode_pieces(ids, pieces) == "international" * 8 for ids in drawn)
+
+
 def test_sequence_files_give_back_every_id(spark, docs, empty):
     path = tokenizer_file("word_bpe_49k.json")
     files = sequence_files.write_sequences(docs, path, fresh_output_dir(spark, "sequences"), length=64).cache()
