@@ -145,7 +145,7 @@ def test_many_license_statements_are_resolved_like_by_comparing_all():
     scanner, text = license_scan.Scanner(), "Released under the MIT license, or GPLv3 licence. " * 20_000
     began = time.perf_counter()
     found = scanner.search(text, {"under", "license", "licence"})
-    assert len(found) >= 40_000 and found[-1]["last_word"] == 9 * 20_000 - 1 and time.perf_counter() - began < 60
+    assert len(found) >= 40_000 and found[-1]["last_word"] == 8 * 20_000 - 1 and time.perf_counter() - began < 60
 
 
 def test_chat_format_round_trip(spark):
