@@ -12,7 +12,9 @@ from matchcast.functions import season_of
 from matchcast.operators import forecasts as FC
 from matchcast.operators import prices as PR
 from matchcast.operators import scenarios as SC
+from matchcast.operators import scorelines as SL
 from matchcast.plans.history import clean_matches
+from matchcast.plans.schedule import canonical_fixtures
 from matchcast.session import cut_lineage, fresh_output_dir
 from matchcast.sources.tables import read_table, write_parquet_table
 
@@ -123,3 +125,19 @@ def rank_value_bets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Upcoming bets whose best current price pays more than the forecast warrants, ranked in each league."""
     quotes = PR.quotes_before_match_day(read_table(spark, tables_dir, "fixture_odds"), read_table(spark, tables_dir, "team_aliases"))
     return PR.value_bets(PR.best_prices(PR.current_quotes(quotes)), upcoming(spark, tables_dir))
+
+
+def predict_scorelines(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, season_start: dt.date = dt.date(2025, 8, 1)
+) -> DataFrame:
+    """Expected goals and outcome chances of all upcoming fixtures, from matches before the season's start.
+
+    The leagues' levels and the clubs' attack and defence values are published beside the forecasts.
+    """
+    out = out_dir or fresh_output_dir(spark, "predict_scorelines")
+    levels, strengths = SL.fit_strengths(clean_matches(spark, tables_dir), season_start)
+    write_parquet_table(levels, f"{out}/levels")
+    write_parquet_table(strengths, f"{out}/strengths")
+    published = [spark.read.parquet(f"{out}/{name}") for name in ("levels", "strengths")]
+    write_parquet_table(SL.predict_scorelines(canonical_fixtures(spark, tables_dir), *published), f"{out}/scorelines")
+    return spark.read.parquet(f"{out}/scorelines")
