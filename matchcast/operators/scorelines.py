@@ -17,6 +17,7 @@ pairs of clubs, however many matches these have played.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 from collections.abc import Callable
 
 import numpy as np
@@ -28,10 +29,12 @@ from matchcast.operators.fixtures import FIXTURE_KEY
 from matchcast.operators.ratings import team_components
 from matchcast.session import cut_lineage
 
+log = logging.getLogger(__name__)
+
 #: A match this many days before the forecast counts half.
 HALF_LIFE_DAYS = 365
-#: Steps smaller than this end a search.
-SETTLED = 1e-10
+#: A step smaller than this is the last one: each is about the square of the one before.
+SETTLED = 1e-7
 MAX_STEPS = 100
 #: Chances are summed over single scores, which begin at exp(-mean): it must not vanish.
 MOST_EXPECTED_GOALS = 700.0
@@ -90,10 +93,11 @@ class _Group:
         self.weight, self.goals = sides["weight"].to_numpy(), sides["goals"].to_numpy()
         self.strengths = np.zeros(2 * n)
         base = sides["level"].to_numpy() + sides["edge"].to_numpy() * self.at_home
+        self.expected = self.weight * np.exp(base)
         for _ in range(MAX_STEPS):
-            self.expected = self.weight * np.exp(base + self._differences(self.strengths))
             step = self.bend(self._spread(self.goals - self.expected) - self.strengths)
             self.strengths = self.strengths + _damped(step)
+            self.expected = self.weight * np.exp(base + self._differences(self.strengths))
             if np.abs(step).max() < SETTLED:
                 break
 
@@ -172,6 +176,7 @@ def fit_strengths(clean: DataFrame, before: dt.date) -> tuple[DataFrame, DataFra
             levels.join(sized, "league").select("league", (F.col("level") + damp * F.col("s1")).alias("level"), (F.col("edge") + damp * F.col("s2")).alias("edge"), "size")
         )
         largest = levels.agg(F.max("size")).first()[0]
+        log.info("largest change of a league's level or edge: %s", largest)
         levels = levels.drop("size")
         if largest is None or largest < SETTLED:
             break
