@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import functools
 import math
 import random
 
@@ -10,8 +11,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from matchcast.operators import models as M
 from matchcast.operators import scorelines as SL
 from matchcast.operators.importance import feature_importance
+from matchcast.plans import models as PM
 
 DAY = dt.date(2025, 8, 1)
 MATCHES = "league string, match_date date, home_team string, away_team string, home_goals int, away_goals int"
@@ -125,3 +128,14 @@ def test_importance_of_used_unused_and_constant_features(spark):
     assert sorted(r.noise for r in copies) == sorted(r[4] for r in rows)
     assert [r.noise for r in copies] != [r[4] for r in rows]
     assert feature_importance(score, table.repartition(5), features).orderBy("rank").first().importance == pytest.approx(by_name["strength"].importance)
+
+
+def test_importance_of_the_saved_model(spark, small_tables, scratch_dir, monkeypatch):
+    monkeypatch.setattr(M, "fit_boosted", functools.partial(M.fit_boosted, max_rounds=4))
+    report = PM.holdout_boosted(spark, small_tables, f"{scratch_dir}/model").first()
+    got = PM.feature_importance(spark, small_tables, f"{scratch_dir}/model").collect()
+    assert {r.base_log_loss for r in got} == {got[0].base_log_loss}
+    assert got[0].base_log_loss == pytest.approx(report.logloss_cal, abs=1e-12)
+    assert sorted(r["rank"] for r in got) == list(range(1, len(got) + 1))
+    # Four small rounds can't use every feature.
+    assert any(r.importance != 0 for r in got) and any(r.importance == 0 for r in got)
