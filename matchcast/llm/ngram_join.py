@@ -282,45 +282,53 @@ _COMPARED = (
 
 
 def _compare(
-    stars: DataFrame, docs: DataFrame, firsts: DataFrame, width: int, percent: int, keep_differences: bool
+    members: DataFrame, centres: DataFrame, docs: DataFrame, firsts: DataFrame, width: int, percent: int, keep_differences: bool
 ) -> DataFrame:
-    """Compare the texts of each ``(pivot, set_id)`` exactly.
+    """Compare the texts of each crowd's ``(crowd, set_id)`` exactly with those of its few ``(crowd, centre)``.
 
-    A pivot with many members is copied to several groups of them, so that no
-    task reads a whole star.  ``shingles`` are the first few in which the
-    member differs from the pivot, those that the pivot lacks before the others.
+    A text is sent once for each crowd that it is in, however many centres it is
+    compared with.  The centres of a crowd with many members are copied to
+    several groups of them, so that no task reads a whole crowd.  Two centres
+    are compared once.  ``pivot`` is the centre, and ``shingles`` are the first few in which the
+    member differs from it, those that the pivot lacks before the others.
     """
-    groups = stars.groupBy("pivot").agg(F.ceil(F.count("*") / STAR_ROWS).alias("groups"))
-    grouped = stars.join(groups, "pivot").withColumn("group", F.pmod(F.xxhash64("set_id"), F.col("groups")))
-    centres = groups.select(
-        "pivot", F.explode(F.sequence(F.lit(0), F.col("groups") - 1)).alias("group"), F.col("pivot").alias("set_id")
+    groups = members.groupBy("crowd").agg(F.ceil(F.count("*") / STAR_ROWS).alias("groups"))
+    central = centres.select("crowd", F.col("centre").alias("set_id"))
+    grouped = (
+        members.join(central, ["crowd", "set_id"], "left_anti")
+        .join(groups, "crowd")
+        .select("crowd", F.pmod(F.xxhash64("set_id"), F.col("groups")).alias("group"), F.lit(True).alias("member"), "set_id")
+    )
+    copied = central.join(groups, "crowd").select(
+        "crowd", F.explode(F.sequence(F.lit(0), F.col("groups") - 1)).alias("group"), F.lit(False).alias("member"), "set_id"
     )
-    wanted = grouped.select("pivot", "group", "set_id").unionByName(centres)
     # One document stands for all that have the same set.
-    wanted = cut_lineage(wanted.join(firsts, "set_id").select("pivot", "group", "set_id", "doc_id"))
+    wanted = cut_lineage(grouped.unionByName(copied).join(firsts, "set_id").select("crowd", "group", "member", "set_id", "doc_id"))
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sorted_stars = (
+    sorted_crowds = (
         wanted.join(_texts_of(docs, wanted), "doc_id")
-        .select("pivot", "group", F.expr("set_id != pivot").alias("member"), "set_id", "text")
-        .repartition(partitions, "pivot", "group")
-        .sortWithinPartitions("pivot", "group", "member")
+        .select("crowd", "group", "member", "set_id", "text")
+        .repartition(partitions, "crowd", "group")
+        .sortWithinPartitions("crowd", "group", "member")
     )
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        centre, core = None, np.zeros(0, np.uint64)
+        at, centres = None, {}
         for batch in batches:
             for a, b in batches_by_size(batch.column("text")):
                 rows = batch.slice(a, b - a)
                 sets = shingle_sets(rows.column("text"), width)
                 ids = _set_ids(sets)
                 out = []
-                for k, (pivot, group, member, set_id) in enumerate(zip(*(rows.column(c).to_pylist() for c in range(4)))):
+                for k, (crowd, group, member, set_id) in enumerate(zip(*(rows.column(c).to_pylist() for c in range(4)))):
                     if ids[k] != set_id:
                         continue  # another text under the same doc_id
                     own = sets.hashes[sets.offsets[k] : sets.offsets[k + 1]]
-                    if not member:
-                        centre, core = (pivot, group), own
-                    elif centre == (pivot, group):
+                    if at != (crowd, group):
+                        at, centres = (crowd, group), {}
+                    for pivot, core in centres.items() if member or group == 0 else ():
+                        if pivot == set_id:
+                            continue
                         new = own[~np.isin(own, core, assume_unique=True)]
                         common = len(own) - len(new)
                         apart = len(own) + len(core) - 2 * common
@@ -333,6 +341,9 @@ def _compare(
                                 gone = core[~np.isin(core, own, assume_unique=True)]
                                 first = np.concatenate([first, gone[: most - len(first)]])
                         out.append((pivot, set_id, linked, len(own), apart, np.arange(len(first)), first.view(np.int64)))
+                    if not member:
+                        # A copy, as the batch's other sets needn't stay in memory.
+                        centres[set_id] = own.copy()
                 if out:
                     columns = list(zip(*out))
                     yield pa.RecordBatch.from_arrays(
@@ -341,7 +352,7 @@ def _compare(
                         names=[c.split()[0] for c in _COMPARED.split(", ")],
                     )
 
-    return sorted_stars.mapInArrow(tidily(compare), _COMPARED)
+    return sorted_crowds.mapInArrow(tidily(compare), _COMPARED)
 
 
 def _labels(links: DataFrame) -> DataFrame:
@@ -382,7 +393,8 @@ def _centres(near: DataFrame, tried: DataFrame) -> DataFrame:
     What sets a pivot apart from all others is a difference that any two members
     share.  Around a typical member, few pairs share one by chance.
     """
-    typical = tried.groupBy(F.col("pivot").alias("next")).agg(F.avg("apart").alias("mean"))
+    ends = F.explode(F.array("pivot", "set_id")).alias("next")
+    typical = tried.select(ends, "apart").groupBy("next").agg(F.avg("apart").alias("mean"))
     best = near.join(typical, "next").groupBy("pivot").agg(F.min(F.struct("mean", "next")).alias("best"))
     return cut_lineage(best.select("pivot", F.col("best.next").alias("centre")))
 
@@ -444,25 +456,30 @@ def near_copies(docs: DataFrame, width: int = SHINGLE, percent: int = PERCENT) -
     firsts = sets.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"))
     layouts = _layouts(firsts, percent) if percent >= LEAST_SEGMENT_PERCENT else None
     firsts = firsts.select("set_id", "doc_id")
-    stars = cut_lineage(_stars(_index(docs, layouts, width, percent)))
-    compared = cut_lineage(_compare(stars, docs, firsts, width, percent, keep_differences=True))
-    labels = _labels(_links(compared))
 
-    def compare(pairs: DataFrame, keep_differences: bool) -> DataFrame:
-        return cut_lineage(_compare(cut_lineage(pairs), docs, firsts, width, percent, keep_differences))
+    def compare(members: DataFrame, centres: DataFrame, keep_differences: bool) -> DataFrame:
+        return cut_lineage(_compare(members, centres, docs, firsts, width, percent, keep_differences))
+
+    def compare_pairs(pairs: DataFrame, keep_differences: bool) -> DataFrame:
+        """Each pivot is the one centre of its own crowd."""
+        pairs = cut_lineage(pairs)
+        pivots = pairs.select(F.col("pivot").alias("crowd"), F.col("pivot").alias("centre")).distinct()
+        return compare(pairs.withColumnRenamed("pivot", "crowd"), pivots, keep_differences)
 
+    compared = compare_pairs(_stars(_index(docs, layouts, width, percent)), True)
+    labels = _labels(_links(compared))
     if layouts is None:
         # Rare shingles gather crowds around chance pivots: these are compared with a few more
         # members and then around the most typical one.  Sets that share a segment are alike
         # already, and have so many pivots that this would cost more than it saves.
         members, near = _open_crowds(compared, labels)
-        pairs = members.join(near, "pivot").where("set_id != next").select(F.col("next").alias("pivot"), "set_id")
-        tried = compare(pairs.distinct(), False)
+        crowds = members.select(F.col("pivot").alias("crowd"), "set_id")
+        tried = compare(crowds, near.select(F.col("pivot").alias("crowd"), F.col("next").alias("centre")), False)
         centres = _centres(near, tried)
-        centred = compare(_around_centres(members, centres), True)
+        centred = compare_pairs(_around_centres(members, centres), True)
         labels = _labels(_links(tried).unionByName(_links(centred)).unionByName(_chained(labels)))
         compared = compared.join(centres, "pivot", "left_anti").select(*centred.columns).unionByName(centred)
-    more = compare(_missing_pairs(compared, labels, percent), False)
+    more = compare_pairs(_missing_pairs(compared, labels, percent), False)
     labels = _labels(_links(more).unionByName(_chained(labels)))
 
     placed = sets.join(labels, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))

@@ -354,3 +354,29 @@ def test_crowds_of_barely_linked_copies(spark, width, percent):
                 label = [low if own == high else own for own in label]
     assert len(set(label)) > 1
     assert {r.doc_id: r.component_id for r in got} == dict(enumerate(label))
+
+
+def test_crowd_is_compared_with_all_its_centres_at_once(spark, monkeypatch):
+    """Texts are long, so each is sent once for a crowd, not once for each centre."""
+    words = [f"w{k}" for k in range(60)]
+    texts = [" ".join(words[:k] + ["changed"] + words[k + 1 :]) for k in range(12)]
+    table = spark.createDataFrame(enumerate(texts), "doc_id long, text string")
+    firsts = ngram_join.document_sets(table).select("set_id", "doc_id").localCheckpoint()
+    ids = {r.doc_id: r.set_id for r in firsts.collect()}
+    members = firsts.select(F.lit(1).cast("long").alias("crowd"), "set_id")
+    centres = members.where(F.col("set_id").isin(ids[3], ids[7])).withColumnRenamed("set_id", "centre")
+    sent = []
+    texts_of = ngram_join._texts_of
+    monkeypatch.setattr(ngram_join, "_texts_of", lambda docs, wanted: sent.append(wanted.count()) or texts_of(docs, wanted))
+    rows = ngram_join._compare(members, centres, table, firsts, 3, 90, keep_differences=False).collect()
+    assert sent == [len(texts)]
+
+    shingles = [{tuple(text.split()[k : k + 3]) for k in range(58)} for text in texts]
+    name = {set_id: doc for doc, set_id in ids.items()}
+    got = {frozenset((name[r.pivot], name[r.set_id])): (r.apart, r.linked) for r in rows}
+    pairs = [(c, k) for c in (3, 7) for k in range(12) if k != c]
+    assert len(rows) == len(got) == 21
+    assert got == {
+        frozenset(p): (len(shingles[p[0]] ^ shingles[p[1]]), 100 * len(shingles[p[0]] & shingles[p[1]]) >= 90 * len(shingles[p[0]] | shingles[p[1]]))
+        for p in pairs
+    }
