@@ -6,7 +6,7 @@ import glob
 
 from pyspark.sql import functions as F
 
-from matchcast.plans import history
+from matchcast.plans import history, models
 
 
 def _counted(df, seen):
@@ -30,3 +30,11 @@ def test_match_table_has_fewer_files_than_leagues(spark, small_tables, scratch_d
     clean = history.clean_match_base(spark, f"{scratch_dir}/tables", f"{scratch_dir}/out")
     assert clean.select("league").distinct().count() >= 40
     assert len(glob.glob(f"{scratch_dir}/out/matches/**/*.parquet", recursive=True)) < 40
+
+
+def test_calibration_matches_forecasts_with_results_once(spark, small_tables, monkeypatch):
+    seen = spark.sparkContext.accumulator(0)
+    feed = models._feed(spark, small_tables).localCheckpoint()
+    monkeypatch.setattr(models, "_feed", lambda *_: _counted(feed, seen))
+    assert models.calibrate_sigmoid(spark, small_tables).count() > 0
+    assert seen.value == feed.count()
