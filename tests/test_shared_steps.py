@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import glob
 
+import pytest
 from pyspark.sql import functions as F
 
+from matchcast.operators import features as FE
 from matchcast.plans import history, models
 
 
@@ -38,3 +40,20 @@ def test_calibration_matches_forecasts_with_results_once(spark, small_tables, mo
     monkeypatch.setattr(models, "_feed", lambda *_: _counted(feed, seen))
     assert models.calibrate_sigmoid(spark, small_tables).count() > 0
     assert seen.value == feed.count()
+
+
+def test_means_over_blocks_compute_their_rows_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+    rows = _counted(spark.range(50).select(F.lit("L").alias("league"), F.col("id").alias("__pos"), F.col("id").cast("double").alias("x")), seen)
+    got = {r["__pos"]: (r.m5_x, r.m10_x) for r in FE._blocked_trailing_means(rows, [("x", "x")], "m", 7).collect()}
+    assert got == {k: tuple((max(k - n + 1, 0) + k) / 2 for n in (5, 10)) for k in range(50)}
+    assert seen.value == 50
+
+
+@pytest.mark.parametrize("job", ["rolling_venue_form_compat"])
+def test_matches_are_cleaned_once(spark, small_tables, monkeypatch, job):
+    seen = spark.sparkContext.accumulator(0)
+    clean = history.clean_matches(spark, small_tables).localCheckpoint()
+    monkeypatch.setattr(history, "clean_matches", lambda *_: _counted(clean, seen))
+    assert len(getattr(history, job)(spark, small_tables).collect()) > 0
+    assert seen.value == clean.count()
