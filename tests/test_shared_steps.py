@@ -50,7 +50,7 @@ def test_means_over_blocks_compute_their_rows_once(spark):
     assert seen.value == 50
 
 
-@pytest.mark.parametrize("job", ["rolling_form_compat", "rolling_venue_form_compat", "add_differentials"])
+@pytest.mark.parametrize("job", ["rolling_form_compat", "rolling_venue_form_compat", "add_differentials", "feature_null_profile"])
 def test_matches_are_cleaned_once(spark, small_tables, monkeypatch, job):
     seen = spark.sparkContext.accumulator(0)
     clean = history.clean_matches(spark, small_tables).localCheckpoint()
