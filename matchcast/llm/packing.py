@@ -69,9 +69,13 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, unit: int = UNIT) -> DataF
 
     Pieces in a sequence stand side by side from offset 0.  Lengths are planned
     in steps of ``unit`` tokens.  Repeated rows are packed as often as they come.
+    Token ids, if there are any, are joined to the finished places, so they are shuffled once at most.
     """
     spark = pieces.sparkSession
-    pieces = cut_lineage(pieces.withColumn("__bar", F.ceil(F.col("length") / unit).cast("int")))
+    kept = pieces.columns
+    numbered = pieces.withColumn("__piece", F.monotonically_increasing_id()) if "ids" in kept else pieces
+    stored = cut_lineage(numbered.withColumn("__bar", F.ceil(F.col("length") / unit).cast("int")))
+    pieces = stored.drop("ids")
     blocks = max(16, int(spark.conf.get("spark.sql.shuffle.partitions")))
     placed = pieces.withColumn("__block", F.pmod(F.xxhash64("doc_id", "start"), F.lit(blocks)))
 
@@ -106,9 +110,12 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, unit: int = UNIT) -> DataF
         .orderBy(F.desc("length"), "doc_id", "start", "__rank")
         .rowsBetween(Window.unboundedPreceding, -1)
     )
-    kept = [c for c in pieces.columns if c != "__bar"]
-    return assigned.select(
-        *[F.col(f"p.{c}") for c in kept],
+    carried = [c for c in pieces.columns if c != "__bar"]
+    packed = assigned.select(
+        *[F.col(f"p.{c}") for c in carried],
         "__rank",
         F.expr("__sequence + (__rank - __from) div __each").alias("sequence_id"),
-    ).select(*kept, "sequence_id", F.coalesce(F.sum("length").over(side_by_side), F.lit(0)).alias("offset"))
+    ).select(*carried, "sequence_id", F.coalesce(F.sum("length").over(side_by_side), F.lit(0)).alias("offset"))
+    if "ids" in kept:
+        packed = packed.hint("shuffle_hash").join(stored.select("__piece", "ids"), "__piece")
+    return packed.select(*kept, "sequence_id", "offset")

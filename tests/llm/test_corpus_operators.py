@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import re
 import time
 import zlib
 
@@ -84,6 +85,14 @@ def test_packing_places_each_token_once(docs, empty):
     assert packing.pack(packing.document_pieces(empty, path)).count() == 0
 
 
+def test_packing_shuffles_token_ids_once(docs):
+    path = tokenizer_file("byte_bpe_50k.json")
+    packed = packing.pack(packing.document_pieces(docs, path, keep_ids=True))
+    plan = packed.sparkSession._jvm.PythonSQLUtils.explainString(packed._jdf.queryExecution(), "formatted")
+    shuffled = [step for step in plan.split("\n\n") if re.search(r"^\(\d+\) Exchange\nInput.*\bids#", step, re.MULTILINE)]
+    assert len(shuffled) == 1
+
+
 def test_packed_sequences_hold_their_token_ids(spark, docs):
     rows = corpus_pipeline.packed_sequences(spark, docs.where("doc_id is not null").dropDuplicates(["doc_id"]), "").toPandas()
     for doc_id, own in rows.sort_values("start").groupby("doc_id"):
