@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from matchcast.operators import scenarios
 from matchcast.plans import forecasts
 
 N_SIMS = 2000
@@ -42,3 +43,17 @@ def test_approx_summary_keeps_exact_columns_and_bounds_quantile_rank_error(spark
             # v is a value the club takes, and its rank error is within 1%.
             assert r["taken"] == 1, (name, r)
             assert r["below"] <= q + 0.01 and r["upto"] >= q - 0.01, (name, r)
+
+
+def test_counted_standings_hold_all_scenarios_in_few_rows(spark):
+    fixtures = [(league, k, a, b, 0.5, 0.3) for league in ("north", None) for k, (a, b) in enumerate([("x", "y"), ("y", "z"), ("z", "x"), ("y", "x")])]
+    fixtures = spark.createDataFrame(fixtures, "league string, forecast_id long, home_team string, away_team string, p_home double, p_draw double")
+    single = scenarios.scenario_standings(fixtures, 3000, sims_per_task=1000)
+    counted = scenarios.scenario_standings(fixtures, 3000, sims_per_task=1000, counted=True)
+    key = ["league", "team", "n_teams", "points", "rank"]
+    expected = {tuple(r) for r in single.groupBy(*key).count().collect()}
+    assert {tuple(r) for r in counted.groupBy(*key).agg(F.sum("scenarios")).collect()} == expected
+    assert counted.count() <= 3 * len(expected) < single.count() / 50
+    for exact in (True, False):
+        one, other = (scenarios.summarize_standings(s, exact).collect() for s in (single, counted))
+        assert len(one) == 6 and {tuple(r) for r in one} == {tuple(r) for r in other}
