@@ -90,7 +90,7 @@ def project_season_table(
     out = out_dir or fresh_output_dir(spark, "project_season_table")
     fixtures = upcoming(spark, tables_dir)
     write_parquet_table(FC.expected_points(fixtures), f"{out}/expected_points")
-    summary = SC.summarize_standings(SC.scenario_standings(fixtures, n_sims))
+    summary = SC.summarize_standings(SC.scenario_standings(fixtures, n_sims, counted=True))
     write_parquet_table(summary, f"{out}/scenario_summary")
     return spark.read.parquet(f"{out}/scenario_summary")
 
