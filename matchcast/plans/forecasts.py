@@ -77,7 +77,7 @@ def summarize_standings(spark: SparkSession, tables_dir: str, n_sims: int = SC.N
 
 
 def approx_scenario_summary(spark: SparkSession, tables_dir: str, n_sims: int = SC.N_SIMS) -> DataFrame:
-    return SC.summarize_standings(SC.scenario_standings(upcoming(spark, tables_dir), n_sims), exact=False)
+    return SC.summarize_standings(SC.scenario_standings(upcoming(spark, tables_dir), n_sims, counted=True), exact=False)
 
 
 def project_season_table(
